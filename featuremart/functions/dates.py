@@ -106,3 +106,23 @@ def months_filter(c: Column | str, months: list[_dt.date]) -> Column:
     if not months:
         return F.lit(False)
     return _col(c).isin([F.lit(m) for m in months])
+
+
+# The ingest date rule in DuckDB SQL, for the reference queries of the reports
+# that parse raw snapshot dates; ``{col}`` is the text column.
+BRONZE_DATE_SQL = """(CASE
+  WHEN regexp_full_match(CASE WHEN {col} LIKE '%/%' THEN replace({col}, '/', '-') ELSE replace({col}, '.', '-') END,
+                         '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+    THEN CAST(try_strptime(CASE WHEN {col} LIKE '%/%' THEN replace({col}, '/', '-') ELSE replace({col}, '.', '-') END,
+                           '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(CASE WHEN {col} LIKE '%/%' THEN replace({col}, '/', '-') ELSE replace({col}, '.', '-') END,
+                         '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}')
+    THEN CAST(try_strptime(CASE WHEN {col} LIKE '%/%' THEN replace({col}, '/', '-') ELSE replace({col}, '.', '-') END,
+                           '%m-%d-%Y') AS DATE)
+END)"""
+
+# The strict year-first rule in DuckDB SQL; ``{col}`` is the text column.
+SILVER_DATE_SQL = """(CASE
+  WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}|[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}')
+    THEN CAST(try_strptime(replace({col}, '/', '-'), '%Y-%m-%d') AS DATE)
+END)"""

@@ -23,3 +23,11 @@ def coerce_numeric(c: Column | str, to: str = "double") -> Column:
     """
     text = F.regexp_replace(_col(c).cast("string"), r"[$%,\s]", "")
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(to))
+
+
+# Numeric coercion in DuckDB SQL; ``{col}`` is the text column.
+COERCE_NUMERIC_SQL = (
+    "(CASE WHEN regexp_full_match(regexp_replace({col}, '[$%,\\s]', '', 'g'), "
+    "'[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?|[+-]?\\.[0-9]+([eE][+-]?[0-9]+)?') "
+    "THEN CAST(regexp_replace({col}, '[$%,\\s]', '', 'g') AS DOUBLE) END)"
+)

@@ -72,3 +72,16 @@ def silver_text(c: Column | str) -> Column:
     step gives the same result as the two rules applied in turn.
     """
     return empty_to_null(strip_underscores(strip_text(c)))
+
+
+# The text rules in DuckDB SQL, for the reference queries of the cleansing
+# reports; ``{col}`` is the text column.
+CLEAN_TEXT_SQL = (
+    "NULLIF(trim(regexp_replace(regexp_replace(regexp_replace({col}, '\\p{{C}}', '', 'g'), "
+    "'\u00c3\u201a|\u00c3\u00af\u00c2\u00bb\u00c2\u00bf|' || chr(160), ' ', 'g'), '\\s+', ' ', 'g')), '')"
+)
+CLEAN_UNDERSCORES_SQL = (
+    "NULLIF(regexp_replace(regexp_replace(regexp_replace({col}, '_+', '_', 'g'), "
+    "'^_|_$', '', 'g'), '_p$', ''), '')"
+)
+SILVER_TEXT_SQL = CLEAN_UNDERSCORES_SQL.replace("{col}", CLEAN_TEXT_SQL)

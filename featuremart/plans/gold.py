@@ -185,3 +185,20 @@ def feature_coverage(spark: SparkSession, source_dir: str, start: str = DEFAULT_
     built = built_months(spark, labels, months)
     silver = silver_in_plan(spark, source_dir, built)
     return coverage_by_feature(label_rows(labels, built), silver)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the default months.
+LABEL_STORE_LOAD_SQL = """
+SELECT CAST(Customer_ID AS VARCHAR) AS Customer_ID, CAST(snapshot_date AS DATE) AS snapshot_date, label, label_def
+FROM label_store WHERE snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-01' AND day(snapshot_date) = 1
+"""
+
+LABEL_COVERAGE_SQL = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS snapshot_date
+  FROM range(DATE '2023-01-01', DATE '2023-12-02', INTERVAL 1 MONTH) t(m)
+), counts AS (SELECT snapshot_date, count(*) AS n FROM label_store GROUP BY snapshot_date)
+SELECT m.snapshot_date, CASE WHEN COALESCE(n, 0) > 0 THEN 'built' ELSE 'skipped' END AS status,
+       COALESCE(n, 0) AS label_rows
+FROM months m LEFT JOIN counts USING (snapshot_date)
+"""

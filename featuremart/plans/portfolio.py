@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremart.functions.dates import bronze_date, is_month_start
+from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date, is_month_start
 from featuremart.functions.delinquency import DPD_BUCKETS, dpd_bucket, with_delinquency
 from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT
 from featuremart.sources import raw
@@ -191,3 +191,78 @@ def loan_current_merge(spark: SparkSession, source_dir: str, as_of: str | None =
     from featuremart.plans.merge import current_loans
 
     return current_loans(spark, source_dir, as_of=as_of)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the loan book reports.  The
+# instalment table takes money as 32-bit floats, divides in double and
+# truncates the ceiling to an integer, as the Spark jobs do.
+_INSTALMENTS_SQL = """
+WITH parsed AS (
+  SELECT *, {snap} AS snap FROM loan_daily
+), inst AS (
+  SELECT DISTINCT loan_id, installment_num, Customer_ID, loan_start_date, tenure, loan_amt,
+         due_amt, paid_amt, overdue_amt, balance, snap AS snapshot_date
+  FROM parsed WHERE day(snap) = 1
+), missed AS (
+  SELECT *, COALESCE(CASE WHEN CAST(due_amt AS FLOAT) > 0
+      THEN CAST(ceil(CAST(CAST(overdue_amt AS FLOAT) AS DOUBLE) / CAST(CAST(due_amt AS FLOAT) AS DOUBLE)) AS INTEGER)
+    END, 0) AS installments_missed
+  FROM inst
+), delinquency AS (
+  SELECT *, CASE WHEN installments_missed > 0
+      THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date
+  FROM missed
+), instalments AS (
+  SELECT *, installment_num AS mob,
+    CAST(CASE WHEN CAST(overdue_amt AS FLOAT) > 0 THEN date_diff('day', first_missed_date, snapshot_date)
+         ELSE 0 END AS INTEGER) AS dpd,
+    CASE WHEN dpd IS NULL THEN 'unknown' WHEN dpd < 0 THEN 'negative' WHEN dpd = 0 THEN 'current'
+         WHEN dpd < 30 THEN '1-29' WHEN dpd < 60 THEN '30-59' WHEN dpd < 90 THEN '60-89' ELSE '90+' END AS bucket
+  FROM delinquency
+)
+""".replace("{snap}", BRONZE_DATE_SQL.format(col="snapshot_date"))
+
+LOAN_DELINQUENCY_SQL = _INSTALMENTS_SQL + """
+SELECT loan_id, installment_num, Customer_ID, snapshot_date, mob, installments_missed, first_missed_date, dpd
+FROM instalments
+"""
+
+PORTFOLIO_MONTHLY_SUMMARY_SQL = _INSTALMENTS_SQL + """
+SELECT snapshot_date, count(DISTINCT loan_id) AS loans, count(DISTINCT Customer_ID) AS customers,
+       sum(balance) AS total_balance, sum(overdue_amt) AS total_overdue,
+       count(DISTINCT CASE WHEN dpd > 0 THEN loan_id END) AS loans_past_due,
+       count(DISTINCT CASE WHEN dpd > 0 THEN loan_id END) / count(DISTINCT loan_id) AS past_due_rate
+FROM instalments GROUP BY snapshot_date
+"""
+
+DPD_BUCKET_DISTRIBUTION_SQL = _INSTALMENTS_SQL + """
+SELECT snapshot_date, bucket, count(*) AS loans, sum(balance) AS balance,
+       count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date) AS share
+FROM instalments GROUP BY snapshot_date, bucket
+"""
+
+VINTAGE_DELINQUENCY_CURVE_SQL = _INSTALMENTS_SQL.replace(
+    "FROM delinquency\n)", "FROM delinquency\n), cohorts AS (SELECT *, {cohort} AS cohort FROM instalments)"
+).replace("{cohort}", BRONZE_DATE_SQL.format(col="loan_start_date")) + """
+SELECT cohort, mob, count(*) AS loans, count(*) FILTER (WHERE dpd >= 30) AS loans_30dpd,
+       count(*) FILTER (WHERE dpd >= 30) / count(*) AS rate
+FROM cohorts WHERE cohort IS NOT NULL GROUP BY cohort, mob
+"""
+
+ROLL_RATE_MATRIX_SQL = _INSTALMENTS_SQL + """
+, moves AS (
+  SELECT b.snapshot_date, a.bucket AS from_bucket, b.bucket AS to_bucket
+  FROM instalments a JOIN instalments b
+    ON a.loan_id = b.loan_id AND b.installment_num = a.installment_num + 1
+)
+SELECT snapshot_date, from_bucket, to_bucket, count(*) AS loans,
+       count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date, from_bucket) AS from_share
+FROM moves GROUP BY snapshot_date, from_bucket, to_bucket
+"""
+
+CUSTOMER_WORST_DPD_SQL = _INSTALMENTS_SQL + """
+SELECT Customer_ID, count(DISTINCT loan_id) AS loans, max(dpd) AS worst_dpd,
+       count(DISTINCT CASE WHEN dpd > 0 THEN snapshot_date END) AS months_past_due,
+       max(snapshot_date) AS last_snapshot
+FROM instalments GROUP BY Customer_ID
+"""

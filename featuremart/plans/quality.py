@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremart.functions.dates import bronze_date, is_month_start, month_list, months_filter, utc_date
-from featuremart.functions.text import silver_text
+from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date, is_month_start, month_list, months_filter, utc_date
+from featuremart.functions.text import SILVER_TEXT_SQL, silver_text
 from featuremart.operators.profile import duplicate_keys, exact_duplicates, label_shares, null_counts
 from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT, canonical_id, find_column, strict_id_rule
 from featuremart.plans.bronze import BRONZE_SOURCES, DEFAULT_END, DEFAULT_START, parse_snapshot
@@ -301,3 +301,85 @@ def clickstream_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
         per_customer.withColumn("missing_months", span - F.col("months_present"))
         .where(F.col("missing_months") > 0)
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) of the quality reports.
+LABEL_DISTRIBUTION_SQL = """
+SELECT label, count(*) AS rows, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM label_store GROUP BY label ORDER BY label NULLS FIRST
+"""
+
+CLASS_BALANCE_BY_MONTH_SQL = """
+SELECT snapshot_date, label, count(*) AS rows,
+       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date), 2) AS pct
+FROM label_store GROUP BY snapshot_date, label
+"""
+
+DUPLICATE_KEY_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT Customer_ID, snapshot_date FROM {t})) AS distinct_keys, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT Customer_ID, snapshot_date FROM {t})) AS duplicate_keys "
+    f"FROM {t}"
+    for t in raw.ALL_SOURCES
+)
+
+EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows FROM {t}"
+    for t in raw.ALL_SOURCES
+)
+
+LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source_table, snap AS snapshot_date, count(*) AS late_rows,
+       CAST(max(delay) AS INTEGER) AS max_delay_days, min(ingested_at) AS first_late_at
+FROM (SELECT {BRONZE_DATE_SQL.format(col="snapshot_date")} AS snap, ingested_at,
+             date_diff('day', {BRONZE_DATE_SQL.format(col="snapshot_date")},
+                       DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) AS delay
+      FROM {t})
+WHERE day(snap) = 1 AND delay > 7 GROUP BY snap"""
+    for t in (raw.LOANS, raw.CLICKSTREAM)
+)
+
+REJECTED_ROWS_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source_table, snapshot_date AS raw_snapshot_date,
+       CASE WHEN snapshot_date IS NULL THEN 'null_date' WHEN snap IS NULL THEN 'unparsed'
+            WHEN day(snap) <> 1 THEN 'not_first_of_month' ELSE 'outside_range' END AS reason,
+       count(*) AS rows
+FROM (SELECT snapshot_date, {BRONZE_DATE_SQL.format(col="snapshot_date")} AS snap FROM {t})
+WHERE snap IS NULL OR day(snap) <> 1 OR snap < DATE '2023-01-01' OR snap > DATE '2023-12-01'
+GROUP BY ALL"""
+    for t in raw.SNAPSHOT_SOURCES
+)
+
+LABEL_LOAN_INTEGRITY_SQL = f"""
+WITH loans AS (SELECT DISTINCT loan_id FROM loan_daily),
+owners AS (SELECT DISTINCT loan_id, Customer_ID FROM loan_daily),
+starts AS (SELECT DISTINCT loan_id, {BRONZE_DATE_SQL.format(col="loan_start_date")} AS start FROM loan_daily),
+checked AS (
+  SELECT l.loan_id IN (SELECT loan_id FROM loans) AS known,
+         EXISTS (SELECT 1 FROM owners o WHERE o.loan_id = l.loan_id AND o.Customer_ID = l.Customer_ID) AS owner,
+         EXISTS (SELECT 1 FROM starts s WHERE s.loan_id = l.loan_id AND s.start = l.snapshot_date) AS started
+  FROM label_store l
+), rules AS (
+  SELECT 'unknown_loan' AS rule FROM checked WHERE NOT known
+  UNION ALL SELECT 'customer_mismatch' FROM checked WHERE known AND NOT owner
+  UNION ALL SELECT 'start_mismatch' FROM checked WHERE known AND NOT started
+)
+SELECT rule, count(*) AS rows FROM rules GROUP BY rule
+"""
+
+CLICKSTREAM_GAPS_SQL = f"""
+WITH rows AS (
+  SELECT {SILVER_TEXT_SQL.format(col="Customer_ID")} AS Customer_ID,
+         {BRONZE_DATE_SQL.format(col="snapshot_date")} AS snap
+  FROM feature_clickstream
+), per AS (
+  SELECT Customer_ID, min(snap) AS first_month, max(snap) AS last_month, count(DISTINCT snap) AS months_present
+  FROM rows WHERE Customer_ID IS NOT NULL AND day(snap) = 1 GROUP BY Customer_ID
+)
+SELECT *, date_diff('month', first_month, last_month) + 1 - months_present AS missing_months
+FROM per WHERE date_diff('month', first_month, last_month) + 1 - months_present > 0
+"""
+
+SSN_PATTERN_SQL = "[0-9]{3}-[0-9]{2}-[0-9]{4}"

@@ -14,8 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremart.functions.dates import bronze_date, silver_date
+from featuremart.functions.dates import BRONZE_DATE_SQL, SILVER_DATE_SQL, bronze_date, silver_date
+from featuremart.functions.numeric import COERCE_NUMERIC_SQL as COERCE_NUMERIC_RULE_SQL
 from featuremart.functions.numeric import coerce_numeric
+from featuremart.functions.text import CLEAN_TEXT_SQL as CLEAN_TEXT_RULE_SQL
+from featuremart.functions.text import CLEAN_UNDERSCORES_SQL as CLEAN_UNDERSCORES_RULE_SQL
 from featuremart.functions.text import clean_text as clean_text_rule
 from featuremart.functions.text import clean_underscores as clean_underscores_rule
 from featuremart.operators.schema import SNAPSHOT
@@ -84,3 +87,48 @@ def coerce_numeric_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct raw amount, rate and count text with the number coercion reads."""
     values = _distinct_values(raw.read_raw(spark, source_dir, raw.FINANCIALS), COERCED_FINANCIAL_COLUMNS)
     return values.select("column_name", "raw_text", coerce_numeric("raw_text").alias("value"))
+
+
+_SNAPSHOT_TEXTS_SQL = """
+WITH texts AS (
+  SELECT snapshot_date AS raw_text FROM loan_daily
+  UNION ALL SELECT snapshot_date FROM feature_clickstream
+  UNION ALL SELECT snapshot_date FROM feature_attributes
+  UNION ALL SELECT snapshot_date FROM feature_financials
+)
+"""
+
+# Reference SQL (DuckDB, raw tables as views) of the rule reports.
+NORMALIZE_DATES_SQL = _SNAPSHOT_TEXTS_SQL + f"""
+SELECT raw_text, {BRONZE_DATE_SQL.format(col="raw_text")} AS parsed, count(*) AS rows
+FROM texts WHERE raw_text IS NOT NULL GROUP BY raw_text
+"""
+
+COERCE_DATES_SQL = _SNAPSHOT_TEXTS_SQL + f"""
+SELECT raw_text, {SILVER_DATE_SQL.format(col="raw_text")} AS parsed, count(*) AS rows
+FROM texts WHERE raw_text IS NOT NULL GROUP BY raw_text
+"""
+
+CLEAN_TEXT_SQL = f"""
+SELECT raw_text, {CLEAN_TEXT_RULE_SQL.format(col="raw_text")} AS cleaned
+FROM (SELECT DISTINCT Name AS raw_text FROM feature_attributes WHERE Name IS NOT NULL)
+"""
+
+CLEAN_UNDERSCORES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT 'Occupation' AS column_name, Occupation AS raw_text FROM feature_attributes
+  UNION SELECT DISTINCT 'Segment', Segment FROM feature_attributes
+  UNION SELECT DISTINCT 'Age', Age FROM feature_attributes
+)
+SELECT column_name, raw_text, {CLEAN_UNDERSCORES_RULE_SQL.format(col="raw_text")} AS cleaned
+FROM v WHERE raw_text IS NOT NULL
+"""
+
+COERCE_NUMERIC_SQL = "WITH v AS (\n" + "\n  UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS raw_text FROM feature_financials"
+    for c in COERCED_FINANCIAL_COLUMNS
+) + f"""
+)
+SELECT column_name, raw_text, {COERCE_NUMERIC_RULE_SQL.format(col="raw_text")} AS value
+FROM v WHERE raw_text IS NOT NULL
+"""
