@@ -27,6 +27,7 @@ from featuremart.operators.schema import (
     ATTRIBUTE_NUMERIC_SUFFIXES,
     CLICKSTREAM_FEATURE_PREFIX,
     FINANCIAL_NUMERIC_SUFFIXES,
+    CUSTOMER_ID,
     KEYS,
     SNAPSHOT,
     coerce_columns,
@@ -71,14 +72,16 @@ LOAN_TYPES = {
 }
 
 
-def clean_features(df: DataFrame, source: str) -> DataFrame:
+def clean_features(df: DataFrame, source: str, cleaned: tuple[str, ...] = ()) -> DataFrame:
     """Clean every text column, parse a text snapshot date, coerce numeric columns.
 
     Rows are not de-duplicated; this is the typed view the validation and
-    drift jobs read as well.
+    drift jobs read as well.  Columns named in ``cleaned`` already went
+    through the string rule and are left alone (the underscore rule is not
+    idempotent, so it must not run twice).
     """
     spec = SILVER_FEATURES[source]
-    texts = [c for c in string_columns(df) if c != SNAPSHOT]
+    texts = [c for c in string_columns(df) if c != SNAPSHOT and c not in cleaned]
     df = clean_string_columns(df, texts)
     if isinstance(df.schema[SNAPSHOT].dataType, StringType):
         df = df.withColumn(SNAPSHOT, silver_date(SNAPSHOT))
@@ -86,8 +89,18 @@ def clean_features(df: DataFrame, source: str) -> DataFrame:
 
 
 def silver_feature_frame(bronze_df: DataFrame, source: str) -> DataFrame:
-    """Cleaned, typed rows with one row per ``(Customer_ID, snapshot_date)``."""
-    return dedup_by_key(clean_features(bronze_df, source), KEYS)
+    """Cleaned, typed rows with one row per ``(Customer_ID, snapshot_date)``.
+
+    Only the key is cleaned before de-duplication; the other columns are
+    cleaned after it, on the surviving rows.  The survivor of a key is one of
+    its raw rows either way, so the result is one of the key's cleaned rows,
+    while the expensive text rules run once per key instead of once per raw
+    row, spread over the shuffle partitions.
+    """
+    keyed = clean_string_columns(bronze_df, [CUSTOMER_ID])
+    if isinstance(keyed.schema[SNAPSHOT].dataType, StringType):
+        keyed = keyed.withColumn(SNAPSHOT, silver_date(SNAPSHOT))
+    return clean_features(dedup_by_key(keyed, KEYS), source, cleaned=(CUSTOMER_ID,))
 
 
 def silver_loan_frame(bronze_loans: DataFrame) -> DataFrame:
