@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featuremart.functions.dates import bronze_date, month_list, months_filter
+from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date, month_list, months_filter
 from featuremart.operators.schema import SNAPSHOT, canonical_id, loose_id_rule, strict_id_rule
 from featuremart.sources import raw
 from featuremart.sources.snapshots import read_snapshots, write_snapshots
@@ -98,3 +98,24 @@ def bronze_feature_financials(spark: SparkSession, source_dir: str, start: str =
                               end: str = DEFAULT_END, store: str | None = None) -> DataFrame:
     """Monthly bronze snapshots of the customer financial extract."""
     return _run(spark, source_dir, raw.FINANCIALS, start, end, store)
+
+
+def _bronze_sql(table: str, columns: list[str]) -> str:
+    snap = BRONZE_DATE_SQL.format(col="snapshot_date")
+    cols = ", ".join(f"{snap} AS snapshot_date" if c == "snapshot_date" else c for c in columns)
+    return (f"SELECT {cols} FROM {table} WHERE {snap} BETWEEN DATE '2023-01-01' AND DATE '2023-12-01' "
+            f"AND day({snap}) = 1")
+
+
+# Reference SQL (DuckDB, raw tables as views) of the bronze tables for the default months.
+BRONZE_LOAN_DAILY_SQL = _bronze_sql("loan_daily", [
+    "loan_id", "Customer_ID", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt",
+    "paid_amt", "overdue_amt", "balance", "snapshot_date", "ingested_at"])
+BRONZE_FEATURE_CLICKSTREAM_SQL = _bronze_sql("feature_clickstream", [
+    "Customer_ID", *[f"fe_{i}" for i in range(1, 21)], "snapshot_date", "ingested_at"])
+BRONZE_FEATURE_ATTRIBUTES_SQL = _bronze_sql("feature_attributes", [
+    "Customer_ID", "Name", "Age", "SSN", "Occupation", "Segment", "Language", "snapshot_date"])
+BRONZE_FEATURE_FINANCIALS_SQL = _bronze_sql("feature_financials", [
+    "Customer_ID", "Annual_Income", "Monthly_Balance", "Interest_Rate", "Num_Loans", "Loan_Types",
+    "Outstanding_Debt", "Credit_Utilization_Ratio", "Delayed_Payment_Count", "Credit_Limit", "Credit_Mix",
+    "Payment_Behaviour", "snapshot_date"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from featuremart.functions.dates import dash_date, month_list, silver_date
+from featuremart.functions.dates import BRONZE_DATE_SQL, dash_date, month_list, silver_date
 from featuremart.functions.delinquency import with_delinquency
 from featuremart.operators.cleanse import clean_string_columns
 from featuremart.operators.dedup import dedup_by_key
@@ -154,3 +154,30 @@ def silver_feature_financials(spark: SparkSession, source_dir: str, start: str =
                               end: str = DEFAULT_END, store: str | None = None) -> DataFrame:
     """Cleaned customer financials, one row per customer and month."""
     return _run(spark, source_dir, raw.FINANCIALS, start, end, store)
+
+
+# Reference SQL (DuckDB, raw tables as views) of the silver loan table for the
+# default months: money as 32-bit float, delinquency divided in double.
+SILVER_LOAN_DAILY_SQL = """
+WITH b AS (
+  SELECT * REPLACE ({snap} AS snapshot_date) FROM loan_daily
+  WHERE {snap} BETWEEN DATE '2023-01-01' AND DATE '2023-12-01' AND day({snap}) = 1
+), typed AS (
+  SELECT loan_id, Customer_ID,
+    CASE WHEN regexp_full_match(loan_start_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+         THEN CAST(try_strptime(loan_start_date, '%Y-%m-%d') AS DATE) END AS loan_start_date,
+    tenure, installment_num, CAST(loan_amt AS FLOAT) AS loan_amt, CAST(due_amt AS FLOAT) AS due_amt,
+    CAST(paid_amt AS FLOAT) AS paid_amt, CAST(overdue_amt AS FLOAT) AS overdue_amt,
+    CAST(balance AS FLOAT) AS balance, snapshot_date, ingested_at, installment_num AS mob,
+    COALESCE(CASE WHEN CAST(due_amt AS FLOAT) > 0 THEN CAST(ceil(CAST(CAST(overdue_amt AS FLOAT) AS DOUBLE)
+      / CAST(CAST(due_amt AS FLOAT) AS DOUBLE)) AS INTEGER) END, 0) AS installments_missed
+  FROM b
+), d AS (
+  SELECT *, CASE WHEN installments_missed > 0
+    THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date
+  FROM typed
+)
+SELECT *, CAST(CASE WHEN overdue_amt > 0 THEN date_diff('day', first_missed_date, snapshot_date) ELSE 0 END
+  AS INTEGER) AS dpd
+FROM d
+""".format(snap=BRONZE_DATE_SQL.format(col="snapshot_date"))

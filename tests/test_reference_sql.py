@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from featuremart.plans import gold, portfolio, quality, rules
+from featuremart.plans import bronze, gold, portfolio, quality, rules, silver
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -52,3 +52,19 @@ def test_job_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     result = job(spark, folder)
     assert_same_rows(result, duck(folder).execute(sql).fetchall())
+
+
+LAYER_CASES = {
+    "bronze_loan_daily": (bronze.bronze_loan_daily, bronze.BRONZE_LOAN_DAILY_SQL),
+    "bronze_feature_clickstream": (bronze.bronze_feature_clickstream, bronze.BRONZE_FEATURE_CLICKSTREAM_SQL),
+    "bronze_feature_attributes": (bronze.bronze_feature_attributes, bronze.BRONZE_FEATURE_ATTRIBUTES_SQL),
+    "bronze_feature_financials": (bronze.bronze_feature_financials, bronze.BRONZE_FEATURE_FINANCIALS_SQL),
+    "silver_loan_daily": (silver.silver_loan_daily, silver.SILVER_LOAN_DAILY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LAYER_CASES))
+def test_layer_table_matches_reference_sql(spark, folder, name):
+    job, sql = LAYER_CASES[name]
+    result = job(spark, folder)
+    assert_same_rows(result, duck(folder).execute(sql).fetchall())
