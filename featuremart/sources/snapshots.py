@@ -10,8 +10,9 @@ rerun.  Months that were not requested are never touched.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -41,21 +42,34 @@ def month_counts(df: DataFrame, months: list[_dt.date]) -> dict[_dt.date, int]:
     return {m: int(found.get(m, 0)) for m in months}
 
 
+def _metric_name(month: _dt.date) -> str:
+    return f"rows_{month.isoformat().replace('-', '_')}"
+
+
 def write_snapshots(df: DataFrame, path: str, months: list[_dt.date]) -> dict[_dt.date, int]:
     """Replace the requested months of a partitioned table with ``df``.
 
     ``df`` must hold a ``snapshot_date`` column and only rows of ``months``.
-    Returns the committed row count of every requested month, measured on the
-    written table.
+    Rows per month are counted while the data is written (an observation on
+    the write itself, no second pass), and returned.
     """
     spark = df.sparkSession
+    if not months:
+        return {}
+    observation = Observation(f"snapshots_{uuid.uuid4().hex}")
+    observed = df.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(PARTITION) == F.lit(m)).alias(_metric_name(m)) for m in months],
+    )
     (
-        df.write.mode("overwrite")
+        observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    counts = month_counts(read_snapshots(spark, path, months, like=df), months)
+    metrics = observation.get
+    counts = {m: int(metrics.get(_metric_name(m)) or 0) for m in months}
     data_schema = StructType([f for f in df.schema.fields if f.name != PARTITION])
     for month, n in counts.items():
         if n == 0:
