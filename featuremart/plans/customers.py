@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremart.functions.dates import bronze_date, is_month_start
-from featuremart.functions.text import silver_text
+from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date, is_month_start
+from featuremart.functions.text import SILVER_TEXT_SQL, silver_text
 from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT, canonical_id, loose_id_rule, strict_id_rule
-from featuremart.plans.portfolio import customer_worst_dpd_frame, loan_instalments
+from featuremart.plans.portfolio import CUSTOMER_WORST_DPD_SQL, customer_worst_dpd_frame, loan_instalments
 from featuremart.sources import raw
 from featuremart.sources.storage import new_store, table_path
 
@@ -136,3 +136,55 @@ def loan_type_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("captures"),
         F.count_distinct(CUSTOMER_ID).alias("customers"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) of the customer views.
+SSN_SHARED_CUSTOMERS_SQL = f"""
+WITH pairs AS (
+  SELECT {SILVER_TEXT_SQL.format(col="Customer_ID")} AS Customer_ID, {SILVER_TEXT_SQL.format(col="SSN")} AS SSN
+  FROM feature_attributes
+)
+SELECT SSN, count(DISTINCT Customer_ID) AS customers, min(Customer_ID) AS first_id
+FROM pairs WHERE regexp_full_match(SSN, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}')
+GROUP BY SSN HAVING count(DISTINCT Customer_ID) >= 2
+"""
+
+LOAN_TYPE_MENTIONS_SQL = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, {SILVER_TEXT_SQL.format(col="Customer_ID")} AS Customer_ID,
+         string_split(replace(Loan_Types, ', and ', ', '), ', ') AS parts
+  FROM feature_financials WHERE Loan_Types IS NOT NULL
+), items AS (
+  SELECT rid, Customer_ID, trim(unnest(parts)) AS loan_type FROM rows
+)
+SELECT loan_type, count(*) AS mentions, count(DISTINCT rid) AS captures, count(DISTINCT Customer_ID) AS customers
+FROM items WHERE length(loan_type) > 0 GROUP BY loan_type
+"""
+
+CUSTOMER_PROFILE_LATEST_SQL = f"""
+WITH inst AS (
+  {CUSTOMER_WORST_DPD_SQL}
+), attrs AS (
+  SELECT {SILVER_TEXT_SQL.format(col="Customer_ID")} AS Customer_ID,
+         max({BRONZE_DATE_SQL.format(col="snapshot_date")}) FILTER
+           (WHERE day({BRONZE_DATE_SQL.format(col="snapshot_date")}) = 1) AS attributes_date
+  FROM feature_attributes GROUP BY 1
+), fins AS (
+  SELECT {SILVER_TEXT_SQL.format(col="Customer_ID")} AS Customer_ID,
+         max({BRONZE_DATE_SQL.format(col="snapshot_date")}) FILTER
+           (WHERE day({BRONZE_DATE_SQL.format(col="snapshot_date")}) = 1) AS financials_date
+  FROM feature_financials GROUP BY 1
+), labels AS (
+  SELECT Customer_ID, count(*) AS label_rows, count(*) FILTER (WHERE label = 1) AS bad_labels
+  FROM label_store GROUP BY Customer_ID
+), base AS (
+  SELECT Customer_ID, count(DISTINCT loan_id) AS loans FROM loan_daily GROUP BY Customer_ID
+)
+SELECT b.Customer_ID, a.attributes_date, f.financials_date, b.loans, i.worst_dpd,
+       COALESCE(l.label_rows, 0) AS label_rows, COALESCE(l.bad_labels, 0) AS bad_labels
+FROM base b
+LEFT JOIN attrs a ON a.Customer_ID = b.Customer_ID
+LEFT JOIN fins f ON f.Customer_ID = b.Customer_ID
+LEFT JOIN inst i ON i.Customer_ID = b.Customer_ID
+LEFT JOIN labels l ON l.Customer_ID = b.Customer_ID
+"""

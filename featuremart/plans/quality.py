@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date, is_month_start, month_list, months_filter, utc_date
+from featuremart.functions.numeric import COERCE_NUMERIC_SQL
 from featuremart.functions.text import SILVER_TEXT_SQL, silver_text
 from featuremart.operators.profile import duplicate_keys, exact_duplicates, label_shares, null_counts
 from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT, canonical_id, find_column, strict_id_rule
@@ -383,3 +384,57 @@ FROM per WHERE date_diff('month', first_month, last_month) + 1 - months_present
 """
 
 SSN_PATTERN_SQL = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
+
+ID_COLLISIONS_SQL = f"""
+WITH ids AS (
+  SELECT Customer_ID AS raw_id FROM feature_clickstream
+  UNION ALL SELECT Customer_ID FROM feature_attributes
+  UNION ALL SELECT Customer_ID FROM feature_financials
+), counted AS (
+  SELECT raw_id, count(*) AS rows, {SILVER_TEXT_SQL.format(col="raw_id")} AS cleaned_id
+  FROM ids WHERE raw_id IS NOT NULL GROUP BY raw_id
+)
+SELECT raw_id, cleaned_id, rows FROM counted
+WHERE cleaned_id IS NOT DISTINCT FROM cleaned_id
+  AND count(*) OVER (PARTITION BY cleaned_id) > 1
+""".replace("WHERE cleaned_id IS NOT DISTINCT FROM cleaned_id\n  AND count(*) OVER (PARTITION BY cleaned_id) > 1",
+            "QUALIFY count(*) OVER (PARTITION BY cleaned_id) > 1")
+
+ATTRIBUTE_VALIDATION_SQL = f"""
+WITH a AS (
+  SELECT {SILVER_TEXT_SQL.format(col="Customer_ID")} AS Customer_ID,
+         {COERCE_NUMERIC_SQL.format(col=SILVER_TEXT_SQL.format(col="Age"))} AS Age,
+         {SILVER_TEXT_SQL.format(col="SSN")} AS SSN,
+         {SILVER_TEXT_SQL.format(col="Occupation")} AS Occupation,
+         {SILVER_TEXT_SQL.format(col="Name")} AS Name
+  FROM feature_attributes
+), rules AS (
+  SELECT 'age_missing' AS rule, Customer_ID FROM a WHERE Age IS NULL
+  UNION ALL SELECT 'age_impossible', Customer_ID FROM a WHERE Age < 0 OR Age > 120
+  UNION ALL SELECT 'ssn_malformed', Customer_ID FROM a
+    WHERE NOT regexp_full_match(SSN, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}')
+  UNION ALL SELECT 'occupation_missing', Customer_ID FROM a WHERE Occupation IS NULL
+  UNION ALL SELECT 'name_missing', Customer_ID FROM a WHERE Name IS NULL
+)
+SELECT rule, count(*) AS rows, count(DISTINCT Customer_ID) AS customers FROM rules GROUP BY rule
+"""
+
+# Columns of the raw tables in schema order, for the NULL profile reference SQL.
+RAW_COLUMNS = {
+    raw.LOANS: ["loan_id", "Customer_ID", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt",
+                "paid_amt", "overdue_amt", "balance", "snapshot_date", "ingested_at"],
+    raw.CLICKSTREAM: ["Customer_ID", *[f"fe_{i}" for i in range(1, 21)], "snapshot_date", "ingested_at"],
+    raw.ATTRIBUTES: ["Customer_ID", "Name", "Age", "SSN", "Occupation", "Segment", "Language", "snapshot_date"],
+    raw.FINANCIALS: ["Customer_ID", "Annual_Income", "Monthly_Balance", "Interest_Rate", "Num_Loans",
+                     "Loan_Types", "Outstanding_Debt", "Credit_Utilization_Ratio", "Delayed_Payment_Count",
+                     "Credit_Limit", "Credit_Mix", "Payment_Behaviour", "snapshot_date"],
+    raw.LABELS: ["Customer_ID", "loan_id", "snapshot_date", "label", "label_def"],
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"round(100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*), 2) AS null_pct "
+    f"FROM {t} HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
+    for t, cols in RAW_COLUMNS.items() for i, c in enumerate(cols)
+)

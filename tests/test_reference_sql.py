@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from featuremart.plans import bronze, gold, portfolio, quality, rules, silver
+from featuremart.plans import bronze, customers, gold, portfolio, quality, rules, silver
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -36,6 +36,12 @@ CASES = {
     "clickstream_gaps": (quality.clickstream_gaps, quality.CLICKSTREAM_GAPS_SQL),
     "label_store_load": (gold.label_store_load, gold.LABEL_STORE_LOAD_SQL),
     "label_coverage": (gold.label_coverage, gold.LABEL_COVERAGE_SQL),
+    "ssn_shared_customers": (customers.ssn_shared_customers, customers.SSN_SHARED_CUSTOMERS_SQL),
+    "loan_type_mentions": (customers.loan_type_mentions, customers.LOAN_TYPE_MENTIONS_SQL),
+    "customer_profile_latest": (customers.customer_profile_latest, customers.CUSTOMER_PROFILE_LATEST_SQL),
+    "id_collisions": (quality.id_collisions, quality.ID_COLLISIONS_SQL),
+    "attribute_validation": (quality.attribute_validation, quality.ATTRIBUTE_VALIDATION_SQL),
+    "null_profile": (quality.null_profile, quality.NULL_PROFILE_SQL),
 }
 
 
