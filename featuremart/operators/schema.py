@@ -47,6 +47,41 @@ def canonical_id(df: DataFrame, rule: Callable[[str], bool] | None = loose_id_ru
     return df
 
 
+# Spellings of the snapshot date column, in order of preference.
+DATE_ALIASES = ["Snapshot_Date", "date", "Date"]
+
+
+def canonical_date_column(df: DataFrame, aliases: list[str] = DATE_ALIASES) -> DataFrame:
+    """Rename the first present alias to ``snapshot_date`` unless that column exists."""
+    if SNAPSHOT in df.columns:
+        return df
+    for alias in aliases:
+        if alias in df.columns:
+            return df.withColumnRenamed(alias, SNAPSHOT)
+    return df
+
+
+def standardize_keys(df: DataFrame) -> DataFrame:
+    """Customer key as text and snapshot date as a date, so join keys agree across tables."""
+    exprs = {}
+    if CUSTOMER_ID in df.columns:
+        exprs[CUSTOMER_ID] = F.col(CUSTOMER_ID).cast("string")
+    if SNAPSHOT in df.columns:
+        exprs[SNAPSHOT] = F.col(SNAPSHOT).cast("string").try_cast("date")
+    return df.withColumns(exprs) if exprs else df
+
+
+def drop_undated(df: DataFrame) -> DataFrame:
+    """Rows whose snapshot date is known."""
+    return df.where(F.col(SNAPSHOT).isNotNull())
+
+
+def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace NULL with a per-column constant in the listed columns that exist."""
+    exprs = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items() if c in df.columns}
+    return df.withColumns(exprs) if exprs else df
+
+
 def find_column(columns: Iterable[str], name: str) -> str | None:
     """The column holding ``name``: exact, or for the customer key by the loose rule."""
     columns = list(columns)

@@ -78,6 +78,11 @@ def click_sum(columns: list[str]) -> F.Column:
     return reduce(lambda acc, c: acc + F.col(c), columns[1:], F.col(columns[0])).cast("double")
 
 
+def income_per_click(income: F.Column, clicks: F.Column) -> F.Column:
+    """Income divided by click activity; NULL when either is NULL or activity is 0."""
+    return F.when(clicks != 0, F.try_divide(income, clicks))
+
+
 def gold_frame(labels: DataFrame, clickstream: DataFrame, attributes: DataFrame,
                financials: DataFrame) -> DataFrame:
     """Labelled customer-months with same-month features and derived columns.
@@ -105,7 +110,7 @@ def gold_frame(labels: DataFrame, clickstream: DataFrame, attributes: DataFrame,
         income = F.col("Annual_Income").try_cast("double")
         joined = joined.withColumns({
             "Annual_Income": income,
-            "income_per_click": F.when(F.col("click_sum") != 0, F.try_divide(income, F.col("click_sum"))),
+            "income_per_click": income_per_click(income, F.col("click_sum")),
         })
     ordered = (
         LABEL_COLUMNS

@@ -32,6 +32,15 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
+def infer_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header-row CSV extract with inferred types (two passes over the file).
+
+    Inference reads identifiers such as ``007`` as numbers; prefer
+    :func:`read_csv_extract` with a declared schema.
+    """
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write ``df`` as a header-row CSV extract in the same dialect."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -150,3 +150,19 @@ def test_month_list():
     assert month_list("2023-01-15", "2023-03-15") == [D(2023, 1, 1), D(2023, 2, 1), D(2023, 3, 1)]
     assert month_list("2023-01-01", "2022-12-01") == []
     assert month_list("2023-11-01", "2024-02-01") == [D(2023, 11, 1), D(2023, 12, 1), D(2024, 1, 1), D(2024, 2, 1)]
+
+
+def test_key_helpers(spark):
+    from featuremart.operators.schema import (
+        canonical_date_column, canonical_id, drop_undated, fill_nulls, standardize_keys, strict_id_rule,
+    )
+
+    df = spark.createDataFrame([(7, "2023-01-01", None), (8, "bad", 2)], "customer_id int, Date string, n int")
+    out = standardize_keys(canonical_date_column(canonical_id(df, strict_id_rule)))
+    assert out.columns == ["Customer_ID", "snapshot_date", "n"]
+    assert [r.Customer_ID for r in out.collect()] == ["7", "8"]
+    assert drop_undated(out).count() == 1
+    assert [r.n for r in fill_nulls(out, {"n": 0, "absent": 1}).collect()] == [0, 2]
+    both = spark.createDataFrame([(1, 2)], "customerid int, CUSTOMER_ID int")
+    with pytest.raises(ValueError):
+        canonical_id(both)
