@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremart.functions.dates import month_list, months_filter
+from featuremart.functions.dates import BRONZE_DATE_SQL, month_list, months_filter
+from featuremart.functions.text import SILVER_TEXT_SQL
 from featuremart.operators.dedup import dedup_by_key
 from featuremart.operators.schema import (
     CLICKSTREAM_FEATURE_PREFIX,
@@ -207,3 +208,29 @@ SELECT m.snapshot_date, CASE WHEN COALESCE(n, 0) > 0 THEN 'built' ELSE 'skipped'
        COALESCE(n, 0) AS label_rows
 FROM months m LEFT JOIN counts USING (snapshot_date)
 """
+
+
+def _silver_keys_sql(table: str) -> str:
+    return (f"SELECT DISTINCT {SILVER_TEXT_SQL.format(col='Customer_ID')} AS Customer_ID, "
+            f"{BRONZE_DATE_SQL.format(col='snapshot_date')} AS snapshot_date FROM {table}")
+
+
+FEATURE_COVERAGE_SQL = f"""
+WITH labels AS (
+  SELECT DISTINCT Customer_ID, snapshot_date FROM label_store
+  WHERE snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-01' AND day(snapshot_date) = 1
+), c AS ({_silver_keys_sql("feature_clickstream")}),
+a AS ({_silver_keys_sql("feature_attributes")}),
+f AS ({_silver_keys_sql("feature_financials")}),
+flags AS (
+  SELECT l.snapshot_date,
+         EXISTS (SELECT 1 FROM c WHERE c.Customer_ID = l.Customer_ID AND c.snapshot_date = l.snapshot_date) AS hc,
+         EXISTS (SELECT 1 FROM a WHERE a.Customer_ID = l.Customer_ID AND a.snapshot_date = l.snapshot_date) AS ha,
+         EXISTS (SELECT 1 FROM f WHERE f.Customer_ID = l.Customer_ID AND f.snapshot_date = l.snapshot_date) AS hf
+  FROM labels l
+)
+SELECT snapshot_date, count(*) AS label_keys, count(*) FILTER (WHERE hc) AS with_clickstream,
+       count(*) FILTER (WHERE ha) AS with_attributes, count(*) FILTER (WHERE hf) AS with_financials,
+       count(*) FILTER (WHERE hc AND ha AND hf) AS with_all
+FROM flags GROUP BY snapshot_date
+"""

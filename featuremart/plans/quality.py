@@ -438,3 +438,35 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"FROM {t} HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
     for t, cols in RAW_COLUMNS.items() for i, c in enumerate(cols)
 )
+
+
+def _cleaned_feature_sql(table: str, numeric: list[str], typed: list[str]) -> str:
+    cols = []
+    for c in RAW_COLUMNS[table]:
+        if c == "snapshot_date":
+            cols.append(f"{BRONZE_DATE_SQL.format(col=c)} AS {c}")
+        elif c in numeric:
+            cols.append(f"{COERCE_NUMERIC_SQL.format(col=SILVER_TEXT_SQL.format(col=c))} AS {c}")
+        elif c in typed:
+            cols.append(c)
+        else:
+            cols.append(f"{SILVER_TEXT_SQL.format(col=c)} AS {c}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+_CLEANED_FEATURES = {
+    raw.CLICKSTREAM: _cleaned_feature_sql(raw.CLICKSTREAM, [f"fe_{i}" for i in range(1, 21)], ["ingested_at"]),
+    raw.ATTRIBUTES: _cleaned_feature_sql(raw.ATTRIBUTES, ["Age", "Language"], []),
+    raw.FINANCIALS: _cleaned_feature_sql(
+        raw.FINANCIALS, ["Annual_Income", "Monthly_Balance", "Interest_Rate", "Delayed_Payment_Count", "Credit_Limit"],
+        ["Credit_Utilization_Ratio"]),
+}
+
+CONFLICTING_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, Customer_ID, snapshot_date, sum(copies) AS rows, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS copies FROM ({sql}) c
+      WHERE snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-01' AND day(snapshot_date) = 1
+      GROUP BY ALL) d
+GROUP BY Customer_ID, snapshot_date HAVING count(*) > 1"""
+    for t, sql in _CLEANED_FEATURES.items()
+)

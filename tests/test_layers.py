@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from featuremart.functions.dates import month_list
 from featuremart.operators.schema import KEYS
-from featuremart.plans import bronze, gold, silver
+from featuremart.plans import bronze, gold, merge, silver
+from featuremart.plans.gold import gold_path
 from featuremart.plans.silver import clean_features
 from featuremart.sources import raw
+from featuremart.sources.snapshots import read_snapshots
 
 MONTHS = month_list("2023-01-01", "2023-12-01")
 
@@ -102,3 +105,14 @@ def test_gold_feature_store_cases(spark):
     assert (rows["E"].click_sum, rows["E"].income_per_click) == (5.0, None)
     assert (rows["G"].click_sum, rows["G"].Annual_Income) == (None, None)
     assert rows["F"].label in (0, 1)
+
+
+def test_upsert_equals_fresh_build(spark, folder):
+    store = tempfile.mkdtemp(prefix="upsert-")
+    cutoff = "2023-06-15 00:00:00"
+    changes = merge.feature_store_upsert(spark, folder, cutoff=cutoff, store=store)
+    fresh = gold.gold_feature_store(spark, folder)
+    merged = read_snapshots(spark, gold_path(store), MONTHS, like=fresh)
+    assert merged.exceptAll(fresh).count() == 0 and fresh.exceptAll(merged).count() == 0
+    assert changes.count() == changes.select(*KEYS).distinct().count()
+    assert set(r.change for r in changes.collect()) <= {"updated", "filled"}

@@ -42,6 +42,8 @@ CASES = {
     "id_collisions": (quality.id_collisions, quality.ID_COLLISIONS_SQL),
     "attribute_validation": (quality.attribute_validation, quality.ATTRIBUTE_VALIDATION_SQL),
     "null_profile": (quality.null_profile, quality.NULL_PROFILE_SQL),
+    "feature_coverage": (gold.feature_coverage, gold.FEATURE_COVERAGE_SQL),
+    "conflicting_duplicates": (quality.conflicting_duplicates, quality.CONFLICTING_DUPLICATES_SQL),
 }
 
 
