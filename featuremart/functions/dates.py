@@ -20,11 +20,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Whole-text shapes accepted after separators are unified to '-'.
-_YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_MONTH_FIRST = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+# Whole-text shapes accepted after separators are unified to "-" (\z is the true end of the text).
+_YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_MONTH_FIRST = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 # Year first with the same separator twice, '-' or '/'.
-_STRICT_YEAR_FIRST = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
+_STRICT_YEAR_FIRST = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

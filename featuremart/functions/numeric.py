@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and fraction,
 # optional exponent.  Anything else (such as '12d', 'NaN', '(5)') is not one.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$|^[+-]?\.[0-9]+([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z|^[+-]?\.[0-9]+([eE][+-]?[0-9]+)?\z"
+
+
+_PLAIN_INTEGER = r"^-?[0-9]{1,15}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,8 +24,13 @@ def coerce_numeric(c: Column | str, to: str = "double") -> Column:
     removed, so ``'1.234,56'`` reads as 1.23456.  Text that is not a plain
     number, or is empty after stripping, gives NULL.
     """
-    text = F.regexp_replace(_col(c).cast("string"), r"[$%,\s]", "")
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(to))
+    raw = _col(c).cast("string")
+    text = F.regexp_replace(raw, r"[$%,\s]", "")
+    # Plain integers, the common case, need no stripping.
+    return (
+        F.when(raw.rlike(_PLAIN_INTEGER), raw.try_cast(to))
+        .when(text.rlike(PLAIN_NUMBER), text.try_cast(to))
+    )
 
 
 # Numeric coercion in DuckDB SQL; ``{col}`` is the text column.

@@ -32,6 +32,25 @@ def empty_to_null(c: Column) -> Column:
     return F.when(F.length(c) > 0, c)
 
 
+# Text the silver string rule leaves unchanged: words free of white space,
+# underscores, 'other' characters, no-break spaces and 'Ã' (the first character
+# of both mis-encoded markers), joined by single spaces or single underscores,
+# and not ending in '_p'.
+_WORD = r"[^\s_\p{C}\u00a0\u00c3]+"
+_ALREADY_CLEAN = rf"^{_WORD}(?:[ _]{_WORD})*(?<!_p)\z"
+
+
+def silver_text_fast(c: Column | str) -> Column:
+    """:func:`silver_text` without its final empty-to-NULL step, skipping clean values.
+
+    Most values are already clean; one match against a pattern of clean text
+    replaces the six replacements of the full rule for them.  The result is
+    the same as :func:`strip_underscores` of :func:`strip_text`.
+    """
+    text = _col(c).cast("string")
+    return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(strip_underscores(strip_text(text)))
+
+
 def strip_text(c: Column | str) -> Column:
     """:func:`clean_text` without its final empty-to-NULL step."""
     text = _col(c).cast("string")
@@ -71,7 +90,7 @@ def silver_text(c: Column | str) -> Column:
     Both map empty text to NULL and NULL to NULL, so one final empty-to-NULL
     step gives the same result as the two rules applied in turn.
     """
-    return empty_to_null(strip_underscores(strip_text(c)))
+    return empty_to_null(silver_text_fast(c))
 
 
 # The text rules in DuckDB SQL, for the reference queries of the cleansing

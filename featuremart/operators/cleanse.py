@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuremart.functions.text import empty_to_null, strip_text, strip_underscores
+from featuremart.functions.text import empty_to_null, silver_text_fast
 
 
 def clean_string_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -21,5 +21,5 @@ def clean_string_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     cols = list(cols)
     if not cols:
         return df
-    stripped = df.withColumns({c: strip_underscores(strip_text(c)) for c in cols})
+    stripped = df.withColumns({c: silver_text_fast(c) for c in cols})
     return stripped.withColumns({c: empty_to_null(F.col(c)) for c in cols})

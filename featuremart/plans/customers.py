@@ -19,7 +19,7 @@ from featuremart.plans.portfolio import CUSTOMER_WORST_DPD_SQL, customer_worst_d
 from featuremart.sources import raw
 from featuremart.sources.storage import new_store, table_path
 
-SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 
 
 def _latest_capture(spark: SparkSession, source_dir: str, source: str, rule, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ from featuremart.plans.silver import clean_features
 from featuremart.sources import raw
 from featuremart.sources.storage import new_store, table_path
 
-SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

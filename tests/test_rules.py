@@ -26,6 +26,7 @@ DATE_CASES = [
     ("1/5/23", None, None),
     ("2023-01-05 00:00:00", None, None),
     (" 2023-01-05", None, None),
+    ("2023-01-05\n", None, None),
     ("2024-02-29", D(2024, 2, 29), D(2024, 2, 29)),
     (None, None, None),
 ]
@@ -81,6 +82,7 @@ NUMBER_CASES = [
     ("12d", None),
     ("NaN", None),
     ("1e3", 1000.0),
+    ("7\n", 7.0),
     (None, None),
 ]
 
@@ -166,3 +168,25 @@ def test_key_helpers(spark):
     both = spark.createDataFrame([(1, 2)], "customerid int, CUSTOMER_ID int")
     with pytest.raises(ValueError):
         canonical_id(both)
+
+
+def test_clean_value_shortcut_matches_full_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from featuremart.functions.text import silver_text_fast, strip_text, strip_underscores
+
+    alphabet = st.sampled_from(list("ab9 _-.\t\n") + [" ", "Ã", "‚", "​", "﻿", " ", "p"])
+    samples = []
+
+    @settings(max_examples=600, database=None)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    samples += ["Journalist", "Media Manager", "Small_Business", "__Retail__", " a", "a ", "a  b", "123", "-7",
+                "CUS_0x1a2b", "x_p", "x_pp", "a_b_p", "a _b", "a_ b", "p_", "_p", "ab_p_q"]
+    fast = _apply(spark, samples, silver_text_fast)
+    full = _apply(spark, samples, lambda c: strip_underscores(strip_text(c)))
+    assert fast == full
