@@ -17,7 +17,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuremart.functions.dates import month_list
@@ -116,13 +116,17 @@ def run_backfill(spark: SparkSession, source_dir: str, months: list[_dt.date], s
     def todo(table: str, candidates: list[_dt.date]) -> list[_dt.date]:
         return [m for m in candidates if (table, m) not in done]
 
+    written: dict[str, dict[_dt.date, int]] = {}
     for source, table in BRONZE_TABLES.items():
         pending = todo(table, months)
         if not pending:
             continue
-        raw_df = raw.read_raw(spark, source_dir, source)
+        # The raw rows are counted as the write scans them; no second pass.
+        loaded = Observation(f"raw_{source}_{run.run_id}")
+        raw_df = raw.read_raw(spark, source_dir, source).observe(loaded, F.count(F.lit(1)).alias("rows"))
         counts = write_snapshots(bronze_frame(raw_df, source, pending), bronze_path(store, source), pending)
-        raw_rows = raw_df.count()
+        raw_rows = int(loaded.get.get("rows") or 0)
+        written[table] = counts
         run.record(table, [(m, "written", raw_rows, counts[m]) for m in pending])
         run.wrote()
 
@@ -133,7 +137,9 @@ def run_backfill(spark: SparkSession, source_dir: str, months: list[_dt.date], s
             continue
         like = bronze_frame(raw.read_raw(spark, source_dir, source), source, [])
         bronze = read_snapshots(spark, bronze_path(store, source), pending, like=like)
-        bronze_counts = _month_counts_of(spark, store, BRONZE_TABLES[source], pending)
+        bronze_counts = written.get(BRONZE_TABLES[source], {})
+        if any(m not in bronze_counts for m in pending):
+            bronze_counts = _month_counts_of(spark, store, BRONZE_TABLES[source], pending)
         _, counts = build_silver(spark, bronze, source, pending, store)
         run.record(table, [(m, "written", bronze_counts.get(m), counts[m]) for m in pending])
         run.wrote()
