@@ -74,14 +74,24 @@ def probability_of_default(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def default_model_scores(spark: SparkSession, source_dir: str, split_month: str = DEFAULT_SPLIT_MONTH) -> DataFrame:
-    """Out-of-time default scores: train before ``split_month``, score from it on."""
+def default_model_scores(spark: SparkSession, source_dir: str, split_month: str = DEFAULT_SPLIT_MONTH,
+                         store: str | None = None) -> DataFrame:
+    """Out-of-time default scores: train before ``split_month``, score from it on.
+
+    The labelled rows with their as-of features are written to the store and
+    read back before fitting, so the model's passes over the data start from
+    that table rather than from the raw extracts.
+    """
+    store = store or new_store(spark, "scores")
     fin = cleaned_financials(spark, source_dir)
     numeric = financial_numeric_columns(fin)
     captures = dedup_by_key(fin.select(*KEYS, *numeric, "Credit_Mix"), KEYS)
     rows = with_missing_flags(as_of_join(label_keys(spark, source_dir), captures, [*numeric, "Credit_Mix"]),
                               numeric)
     rows = rows.withColumn("Credit_Mix", F.coalesce("Credit_Mix", F.lit("unknown")))
+    path = table_path(store, "models", "scoring_rows")
+    rows.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
     split = F.to_date(F.lit(split_month))
     train = rows.where(F.col(SNAPSHOT) < split).withColumn("label", F.col("label").cast("double"))
     model = risk_pipeline(observed_columns(train, numeric), ["Credit_Mix"]).fit(train)
