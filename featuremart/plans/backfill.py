@@ -27,7 +27,7 @@ from featuremart.plans.gold import build_gold, coverage_frame
 from featuremart.plans.quality import require_sources
 from featuremart.plans.silver import build_silver, silver_feature_frame, silver_path
 from featuremart.sources import raw
-from featuremart.sources.snapshots import read_snapshots, write_snapshots
+from featuremart.sources.snapshots import observed, read_snapshots, write_snapshots
 from featuremart.sources.storage import new_store, table_path
 
 BRONZE_TABLES = {
@@ -125,7 +125,9 @@ def run_backfill(spark: SparkSession, source_dir: str, months: list[_dt.date], s
         loaded = Observation(f"raw_{source}_{run.run_id}")
         raw_df = raw.read_raw(spark, source_dir, source).observe(loaded, F.count(F.lit(1)).alias("rows"))
         counts = write_snapshots(bronze_frame(raw_df, source, pending), bronze_path(store, source), pending)
-        raw_rows = int(loaded.get.get("rows") or 0)
+        metrics = observed(loaded)
+        raw_rows = int(metrics.get("rows") or 0) if metrics is not None else raw.read_raw(
+            spark, source_dir, source).count()
         written[table] = counts
         run.record(table, [(m, "written", raw_rows, counts[m]) for m in pending])
         run.wrote()

@@ -42,6 +42,19 @@ def month_counts(df: DataFrame, months: list[_dt.date]) -> dict[_dt.date, int]:
     return {m: int(found.get(m, 0)) for m in months}
 
 
+def observed(observation: Observation) -> dict | None:
+    """The metrics of a completed observation, or None when Spark reported none.
+
+    When the optimizer removes the observed part of a plan (for example
+    because it can prove it empty), no metrics arrive; callers then count
+    with a separate aggregate instead.
+    """
+    try:
+        return observation.get
+    except Exception:
+        return None
+
+
 def _metric_name(month: _dt.date) -> str:
     return f"rows_{month.isoformat().replace('-', '_')}"
 
@@ -51,25 +64,33 @@ def write_snapshots(df: DataFrame, path: str, months: list[_dt.date]) -> dict[_d
 
     ``df`` must hold a ``snapshot_date`` column and only rows of ``months``.
     Rows per month are counted while the data is written (an observation on
-    the write itself, no second pass), and returned.
+    the write itself, no second pass), and returned.  The rows are rebalanced
+    on the month before writing, so each month is written as a few files of
+    the adaptive target size rather than one small file per task and month.
     """
     spark = df.sparkSession
     if not months:
         return {}
     observation = Observation(f"snapshots_{uuid.uuid4().hex}")
-    observed = df.observe(
+    # Rebalancing on the month lets adaptive execution cut each month into
+    # evenly sized files (splitting a heavy month, merging light ones) instead
+    # of every task writing a small file for every month it holds.
+    tracked = df.hint("rebalance", PARTITION).observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(PARTITION) == F.lit(m)).alias(_metric_name(m)) for m in months],
     )
     (
-        observed.write.mode("overwrite")
+        tracked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    metrics = observation.get
-    counts = {m: int(metrics.get(_metric_name(m)) or 0) for m in months}
+    metrics = observed(observation)
+    if metrics is None:
+        counts = month_counts(df, months)
+    else:
+        counts = {m: int(metrics.get(_metric_name(m)) or 0) for m in months}
     data_schema = StructType([f for f in df.schema.fields if f.name != PARTITION])
     for month, n in counts.items():
         if n == 0:
