@@ -94,7 +94,12 @@ def default_model_scores(spark: SparkSession, source_dir: str, split_month: str
     rows = spark.read.parquet(path)
     split = F.to_date(F.lit(split_month))
     train = rows.where(F.col(SNAPSHOT) < split).withColumn("label", F.col("label").cast("double"))
-    model = risk_pipeline(observed_columns(train, numeric), ["Credit_Mix"]).fit(train)
+    fitted = risk_pipeline(observed_columns(train, numeric), ["Credit_Mix"]).fit(train)
+    # Scoring uses the saved model, which carries no training summary (and so
+    # no reference to the session) into the scoring tasks.
+    model_path = table_path(store, "models", "default_scorer")
+    fitted.write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = model.transform(rows.where(F.col(SNAPSHOT) >= split))
     return scored.select(CUSTOMER_ID, SNAPSHOT, "label", probability_of_default(scored).alias("score"))
 

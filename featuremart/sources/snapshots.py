@@ -75,11 +75,11 @@ def write_snapshots(df: DataFrame, path: str, months: list[_dt.date]) -> dict[_d
     # Rebalancing on the month lets adaptive execution cut each month into
     # evenly sized files (splitting a heavy month, merging light ones) instead
     # of every task writing a small file for every month it holds.
-    tracked = df.hint("rebalance", PARTITION).observe(
+    tracked = df.observe(
         observation,
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(PARTITION) == F.lit(m)).alias(_metric_name(m)) for m in months],
-    )
+    ).hint("rebalance", PARTITION)
     (
         tracked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
