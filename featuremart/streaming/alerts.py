@@ -120,9 +120,9 @@ def clickstream_watermark_counts(spark: SparkSession, landing_dir: str, output_d
         state = spark.read.parquet(state_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         # One threshold per calendar month: a small table joined to the batch.
         thresholds = F.broadcast(late_thresholds(state, delay_days))
-        judged = rows.join(thresholds, SNAPSHOT, "left").withColumn(
+        marked = rows.join(thresholds, SNAPSHOT, "left").withColumn(
             "__dropped", F.coalesce(F.col("late_after") < F.col("ingested_at"), F.lit(False)))
-        counts = judged.groupBy(SNAPSHOT).agg(
+        counts = marked.groupBy(SNAPSHOT).agg(
             F.count_if(~F.col("__dropped")).alias("accepted"),
             F.count_if(F.col("__dropped")).alias("dropped"),
         )
