@@ -7,10 +7,12 @@ Each job takes the session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremart.llm import language, neardup, quality
+from featuremart.llm import decontaminate, language, neardup, packing, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +37,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return neardup.near_duplicates(_table(spark, folder, "documents"), width=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def word_tokenizer(path: str | None = None) -> str:
+    """Definition of the word-end BPE tokenizer, by default that in TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    pieces = packing.pack(_table(spark, folder, "documents"), word_tokenizer(), window=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

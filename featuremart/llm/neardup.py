@@ -44,7 +44,7 @@ _BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 _SHARD = 1 << 14
 _DIVISIONS = 4
 #: Groups up to this size inside a shard are compared pair by pair.
-_SMALL = 48
+_SMALL = 16
 
 
 def simhashes(texts: pa.Array, width: int) -> np.ndarray:

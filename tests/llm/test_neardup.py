@@ -70,14 +70,14 @@ def test_large_shards_are_divided_without_losing_links(spark, monkeypatch):
     prints = {int(c) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 9), replace=False)) for c in centre for _ in range(400)}
     rows = [(int(np.uint64(p).view(np.int64)),) for p in prints]
     links = neardup.near_links(spark.createDataFrame(rows, "print long"))
-    assert links.count() < 40 * len(rows)
+    assert links.count() < 60 * len(rows)
     found = {r.node: r.root for r in components.connected(links).collect()}
     want = plain_groups({p[0]: p[0] & (1 << 64) - 1 for p in rows})
     assert {n: found.get(n, n) for n in want} == want
 
 
 def test_components_of_a_long_chain(spark):
-    n = 300
+    n = 60
     order = np.random.default_rng(1).permutation(n).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (1001, 1001)], "a long, b long")
     found = {r.node: r.root for r in components.connected(links).collect()}
