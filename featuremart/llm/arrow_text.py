@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts of one step together stay near this size, whatever Spark's batch size.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 8 << 20
 
 
 def steps(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

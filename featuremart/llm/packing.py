@@ -45,24 +45,30 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        whole, a, b = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ab,\n\t cd ", "ab,", "cd"))
-        if whole != a + b:
-            raise ValueError("packing needs a tokenizer that drops white space")
+        whole, a, b = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ab\n\t ., ", "ab", ".,"))
+        if whole != a + b or self.tokenizer.encode("ab.,", add_special_tokens=False).ids != whole:
+            raise ValueError("packing needs a tokenizer that drops white space and parts words from stops")
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _parted(word: str) -> tuple[str, str]:
+        """The word and its closing stops, which are tokens of their own after a letter or digit."""
+        bare = word.rstrip(".,")
+        return (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, "")
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with the end token, and the n + 1 offsets of the texts."""
         words, ends = at.words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        parts = [self._parted(w) for w in coded.dictionary.to_pylist()]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = [w for w in distinct if w not in self.known]
+        new = [p for p in dict.fromkeys(p for both in parts for p in both) if p not in self.known]
         for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype=np.uint32).tobytes()
-        own = [self.known[w] for w in distinct]
+            some = new[k : k + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, dtype=np.uint32).tobytes()
+        own = [self.known[word] + self.known[stop] for word, stop in parts]
         size = np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
         start = np.concatenate([[0], np.cumsum(size)])[:-1]
         codes = np.asarray(coded.indices)
