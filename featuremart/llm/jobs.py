@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremart.llm import decontaminate, language, neardup, packing, quality
+from featuremart.llm import decontaminate, language, licences, likelihood, neardup, packing, quality, sharding, warc
+from featuremart.llm.tables import new_store
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +55,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
     pieces = packing.pack(_table(spark, folder, "documents"), word_tokenizer(), window=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among 24 shards, and its shard among 25."""
+    tree = sharding.even_tree(regions=3, racks=2, shards=4)
+    placed = sharding.place(_table(spark, folder, "documents"), tree, sharding.grown(tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", F.col("next_shard").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from deduplicated WARC archives."""
+    archives = new_store(spark, "warc")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a network trained on all of them."""
+    docs = _table(spark, folder, "documents")
+    return likelihood.score(docs, likelihood.train(docs))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    docs = _table(spark, folder, "documents")
+    return licences.find_notices(docs, licences.fit(docs))
