@@ -56,8 +56,8 @@ class WordTokenizer:
         bare = word.rstrip(".,")
         return (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, "")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each with the end token, and the n + 1 offsets of the texts."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text and the end token, as 32-bit integers."""
         words, ends = at.words(texts)
         coded = words.dictionary_encode()
         parts = [self._parted(w) for w in coded.dictionary.to_pylist()]
@@ -69,14 +69,8 @@ class WordTokenizer:
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[part] = np.array(found.ids, dtype=np.uint32).tobytes()
         own = [self.known[word] + self.known[stop] for word, stop in parts]
-        size = np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
-        start = np.concatenate([[0], np.cumsum(size)])[:-1]
-        codes = np.asarray(coded.indices)
-        size, start = size[codes], start[codes]
-        before = np.concatenate([[0], np.cumsum(size)])
-        ids = np.frombuffer(b"".join(own), dtype=np.uint32)[np.repeat(start - before[:-1], size) + np.arange(before[-1])]
-        cuts = before[ends]
-        return np.insert(ids, cuts[1:], END_TOKEN), cuts + np.arange(len(cuts))
+        codes, end = coded.indices.to_numpy().tolist(), np.uint32(END_TOKEN).tobytes()
+        return [b"".join(map(own.__getitem__, codes[a:b])) + end for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -101,13 +95,13 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, read = TaskContext.get().partitionId(), {}
         for batch in at.steps(batches, "text"):
-            ids, ends = _tokenizer(shared.value).encode(at.text_column(batch, "text"))
-            size = np.diff(ends)
+            ids = _tokenizer(shared.value).encode(at.text_column(batch, "text"))
+            size = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             before = []
             for queue, n in zip(batch.column("queue").to_pylist(), size.tolist()):
                 before.append(read.get(queue, 0))
                 read[queue] = before[-1] + n
-            columns = [batch.column("doc_id"), batch.column("queue"), pa.array(np.full(len(size), lane)), pa.array(before, pa.int64()), pa.array(size), _binaries(ids, ends)]
+            columns = [batch.column("doc_id"), batch.column("queue"), pa.array(np.full(len(size), lane)), pa.array(before, pa.int64()), pa.array(size), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "queue", "lane", "before", "doc_tokens", "ids"])
 
     source = F.coalesce("source", F.lit(""))
