@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 STEP_BYTES = 8 << 20
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of each part take about STEP_BYTES.
+def steps(batches: Iterator[pa.RecordBatch], column: str, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of each part take about ``size`` bytes.
 
     One text longer than that is a part of its own.  Empty batches are dropped.
     """
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
-        group = np.cumsum(sizes) // STEP_BYTES
+        group = np.cumsum(sizes) // size
         cuts = np.flatnonzero(np.diff(group)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
             if end > start:

@@ -19,6 +19,7 @@ repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,9 @@ from featuremart.llm.tables import saved
 
 END_TOKEN = 1
 #: Words whose ids a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
+#: Texts or ids that a task works on at once; small, since words and ids are objects of their own.
+_STEP_BYTES = 4 << 20
 #: Sources beyond this number share queues.
 MAX_QUEUES = 1024
 _WEIGHTS = 1 << 20
@@ -49,26 +52,34 @@ class WordTokenizer:
         if whole != a + b or self.tokenizer.encode("ab.,", add_special_tokens=False).ids != whole:
             raise ValueError("packing needs a tokenizer that drops white space and parts words from stops")
         self.known: dict[str, bytes] = {}
+        # whether the model alone gives the ids of plain words, which is much faster
+        self.plain = self.tokenizer.encode("Wordly", add_special_tokens=False).ids == self._plain_ids("Wordly")
 
-    @staticmethod
-    def _parted(word: str) -> tuple[str, str]:
-        """The word and its closing stops, which are tokens of their own after a letter or digit."""
-        bare = word.rstrip(".,")
-        return (bare, word[len(bare) :]) if bare[-1:].isalnum() else (word, "")
+    def _plain_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.lower())]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text and the end token, as 32-bit integers."""
         words, ends = at.words(texts)
         coded = words.dictionary_encode()
-        parts = [self._parted(w) for w in coded.dictionary.to_pylist()]
+        distinct = coded.dictionary.to_pylist()
+        # closing stops are tokens of their own after a letter or digit
+        bare = [b if b[-1:].isalnum() else w for b, w in zip([w.rstrip(".,") for w in distinct], distinct)]
+        stops = [w[len(b) :] for b, w in zip(bare, distinct)]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = [p for p in dict.fromkeys(p for both in parts for p in both) if p not in self.known]
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, dtype=np.uint32).tobytes()
-        own = [self.known[word] + self.known[stop] for word, stop in parts]
+        new = [w for w in {*bare, *stops} if w not in self.known]
+        other = []
+        for word in new:
+            if self.plain and word.isascii() and word.isalpha():
+                self.known[word] = array("I", self._plain_ids(word)).tobytes()
+            else:
+                other.append(word)
+        for k in range(0, len(other), 1000):
+            some = other[k : k + 1000]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+        own = [self.known[b] + self.known[s] for b, s in zip(bare, stops)]
         codes, end = coded.indices.to_numpy().tolist(), np.uint32(END_TOKEN).tobytes()
         return [b"".join(map(own.__getitem__, codes[a:b])) + end for a, b in zip(ends, ends[1:])]
 
@@ -94,7 +105,7 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, read = TaskContext.get().partitionId(), {}
-        for batch in at.steps(batches, "text"):
+        for batch in at.steps(batches, "text", _STEP_BYTES):
             ids = _tokenizer(shared.value).encode(at.text_column(batch, "text"))
             size = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             before = []
@@ -171,7 +182,7 @@ def pack(docs: DataFrame, definition: str, window: int = 2048, chunk: int = 256,
     schedule = Schedule(totals, shares, chunk)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in at.steps(batches, "ids"):
+        for batch in at.steps(batches, "ids", _STEP_BYTES):
             queue = np.array([schedule.queues[q] for q in batch.column("queue").to_pylist()], dtype=np.int64)
             size = np.asarray(batch.column("doc_tokens"))
             doc, start, length, place = schedule.pieces(queue, np.asarray(batch.column("first")), size, window)
