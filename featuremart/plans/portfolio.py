@@ -97,6 +97,50 @@ def vintage_delinquency_curve(spark: SparkSession, source_dir: str) -> DataFrame
     return curve.withColumn("rate", F.col("loans_30dpd") / F.col("loans"))
 
 
+def balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change of the total balance: new lending, repayment and loans that ended.
+
+    A row's month is the loan's start month plus the instalment number, so an
+    unreadable snapshot date loses no balance.  Months without any loan between
+    the first and the last are listed too.
+    """
+    loans = raw.read_raw(spark, source_dir, raw.LOANS)
+    rows = loans.groupBy(*INSTALMENT_KEY).agg(F.min(F.struct("loan_start_date", "balance")).alias("r")).select(
+        "loan_id", F.trunc(F.add_months(bronze_date("r.loan_start_date"), F.col("installment_num")), "month")
+        .alias("month"), F.col("r.balance").try_cast("decimal(24,6)").alias("balance"),
+    ).where(F.col("month").isNotNull())
+    held = rows.groupBy("loan_id", "month").agg(F.sum("balance").alias("balance"))
+    loan = Window.partitionBy("loan_id").orderBy("month")
+    following = F.add_months("month", 1)
+    steps = held.withColumns({
+        "__before": F.when(F.lag("month").over(loan) == F.add_months("month", -1), F.lag("balance").over(loan)),
+        "__stays": F.coalesce(F.lead("month").over(loan) == following, F.lit(False)),
+    })
+    none = F.lit(0).cast("decimal(34,6)")
+
+    def entry(month, opening=none, lent=none, repaid=none, ended=none, closing=none):
+        parts = {"opening_balance": opening, "lent": lent, "repaid": repaid, "ended": ended,
+                 "closing_balance": closing}
+        return F.struct(month.alias("month"), *[v.cast("decimal(34,6)").alias(k) for k, v in parts.items()])
+
+    # Every balance closes its own month and opens the next one.
+    balance, before = F.col("balance"), F.col("__before")
+    entries = steps.select(F.explode(F.array(
+        entry(F.col("month"), closing=balance, lent=F.when(before.isNull(), balance).otherwise(none),
+              repaid=F.coalesce(before - balance, none)),
+        entry(following, opening=balance, ended=F.when(F.col("__stays"), none).otherwise(balance)),
+    )).alias("e")).select("e.*")
+    amounts = entries.columns[1:]
+    monthly = entries.groupBy("month").agg(*[F.sum(c).alias(c) for c in amounts])
+    # One row per calendar month; the one after the last month only opens and is left out.
+    until = F.lead("month").over(Window.orderBy("month"))
+    spread = monthly.withColumn("__until", until).where(F.col("__until").isNotNull()).withColumn(
+        "__month", F.explode(F.sequence("month", F.add_months("__until", -1), F.expr("INTERVAL 1 MONTH"))))
+    own = F.col("__month") == F.col("month")
+    return spread.select(F.col("__month").alias("month"), *[
+        F.round(F.when(own, F.col(c)).otherwise(none), 2).cast("double").alias(c) for c in amounts])
+
+
 def bucket_transitions(inst: DataFrame) -> DataFrame:
     """Pairs of a loan's rows at instalments n and n + 1, with both buckets.
 
@@ -266,3 +310,26 @@ SELECT Customer_ID, count(DISTINCT loan_id) AS loans, max(dpd) AS worst_dpd,
        max(snapshot_date) AS last_snapshot
 FROM instalments GROUP BY Customer_ID
 """
+
+BALANCE_ROLLFORWARD_SQL = """
+WITH rows AS (
+  SELECT loan_id, installment_num, any_value({started}) AS started, any_value(balance) AS balance
+  FROM loan_daily GROUP BY ALL
+), held AS (
+  SELECT loan_id, CAST(date_trunc('month', started + to_months(installment_num)) AS DATE) AS month,
+         sum(balance) AS balance
+  FROM rows WHERE started IS NOT NULL GROUP BY ALL
+), months AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM held
+), moves AS (
+  SELECT coalesce(b.month, CAST(a.month + INTERVAL 1 MONTH AS DATE)) AS month,
+         a.balance AS before, b.balance AS after, a.loan_id AS had, b.loan_id AS has
+  FROM held a FULL JOIN held b ON a.loan_id = b.loan_id AND b.month = a.month + INTERVAL 1 MONTH
+)
+SELECT month, round(coalesce(sum(before), 0), 2) AS opening_balance,
+       round(coalesce(sum(after) FILTER (WHERE had IS NULL), 0), 2) AS lent,
+       round(coalesce(sum(before - after), 0), 2) AS repaid,
+       round(coalesce(sum(before) FILTER (WHERE has IS NULL), 0), 2) AS ended,
+       round(coalesce(sum(after), 0), 2) AS closing_balance
+FROM months LEFT JOIN moves USING (month) GROUP BY month
+""".format(started=BRONZE_DATE_SQL.format(col="loan_start_date"))

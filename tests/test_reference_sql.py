@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from featuremart.plans import bronze, customers, gold, portfolio, quality, rules, silver
+from featuremart.plans import bronze, customers, gold, history, labels, portfolio, quality, rules, silver
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -43,6 +43,9 @@ CASES = {
     "attribute_validation": (quality.attribute_validation, quality.ATTRIBUTE_VALIDATION_SQL),
     "null_profile": (quality.null_profile, quality.NULL_PROFILE_SQL),
     "feature_coverage": (gold.feature_coverage, gold.FEATURE_COVERAGE_SQL),
+    "balance_rollforward": (portfolio.balance_rollforward, portfolio.BALANCE_ROLLFORWARD_SQL),
+    "label_store_build": (labels.label_store_build, labels.LABEL_STORE_BUILD_SQL),
+    "loan_history_features": (history.loan_history_features, history.LOAN_HISTORY_FEATURES_SQL),
     "conflicting_duplicates": (quality.conflicting_duplicates, quality.CONFLICTING_DUPLICATES_SQL),
 }
 
