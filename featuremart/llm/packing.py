@@ -19,6 +19,7 @@ repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,6 +49,7 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         whole, a, b = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ab\n\t ., ", "ab", ".,"))
         if whole != a + b or self.tokenizer.encode("ab.,", add_special_tokens=False).ids != whole:
             raise ValueError("packing needs a tokenizer that drops white space and parts words from stops")
@@ -56,18 +58,21 @@ class WordTokenizer:
         self.plain = self.tokenizer.encode("Wordly", add_special_tokens=False).ids == self._plain_ids("Wordly")
 
     def _plain_ids(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+        return [token.id for token in self.model.tokenize(word.lower())]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text and the end token, as 32-bit integers."""
         words, ends = at.words(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        # closing stops are tokens of their own after a letter or digit
-        bare = [b if b[-1:].isalnum() else w for b, w in zip([w.rstrip(".,") for w in distinct], distinct)]
-        stops = [w[len(b) :] for b, w in zip(bare, distinct)]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
+        own = list(map(self.known.get, distinct))
+        unseen = [i for i, ids in enumerate(own) if ids is None]
+        rest = [distinct[i] for i in unseen]
+        # closing stops are tokens of their own after a letter or digit
+        bare = [b if b[-1:].isalnum() else w for b, w in zip([w.rstrip(".,") for w in rest], rest)]
+        stops = [w[len(b) :] for b, w in zip(bare, rest)]
         new = [w for w in {*bare, *stops} if w not in self.known]
         other = []
         for word in new:
@@ -79,7 +84,8 @@ class WordTokenizer:
             some = other[k : k + 1000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
-        own = [self.known[b] + self.known[s] for b, s in zip(bare, stops)]
+        for i, word, stop in zip(unseen, bare, stops):
+            own[i] = self.known[word] + self.known[stop]
         codes, end = coded.indices.to_numpy().tolist(), np.uint32(END_TOKEN).tobytes()
         return [b"".join(map(own.__getitem__, codes[a:b])) + end for a, b in zip(ends, ends[1:])]
 
@@ -104,6 +110,8 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a task has one core; more threads would only wait for each other
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         lane, read = TaskContext.get().partitionId(), {}
         for batch in at.steps(batches, "text", _STEP_BYTES):
             ids = _tokenizer(shared.value).encode(at.text_column(batch, "text"))
