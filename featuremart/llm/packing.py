@@ -20,6 +20,8 @@ repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -42,6 +44,9 @@ _STEP_BYTES = 4 << 20
 #: Sources beyond this number share queues.
 MAX_QUEUES = 1024
 _WEIGHTS = 1 << 20
+#: Marks that may close a word; not ">", which also closes a tokenizer's control tokens.
+_MARKS = string.punctuation.replace(">", "")
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
 class WordTokenizer:
@@ -50,33 +55,43 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        whole, a, b = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" ab\n\t ., ", "ab", ".,"))
-        if whole != a + b or self.tokenizer.encode("ab.,", add_special_tokens=False).ids != whole:
-            raise ValueError("packing needs a tokenizer that drops white space and parts words from stops")
+        whole, a, b = (self._ids(t) for t in (f" ab\n\t {_MARKS} ", "ab", _MARKS))
+        if whole != a + b or self._ids(f"ab{_MARKS}") != whole:
+            raise ValueError("packing needs a tokenizer that drops white space and parts words from marks")
         self.known: dict[str, bytes] = {}
-        # whether the model alone gives the ids of plain words, which is much faster
-        self.plain = self.tokenizer.encode("Wordly", add_special_tokens=False).ids == self._plain_ids("Wordly")
+        # how the model sees each letter; it gives the ids of plain words much faster than the whole tokenizer
+        self.letters = {ord(c): self._seen(c) for c in map(chr, range(256)) if _PLAIN_WORD(c)}
+        every = "".join(map(chr, self.letters))
+        self.plain = all(self._ids(w) == self._plain_ids(w) for w in ("Wordly", "Émigrés", every))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _seen(self, letter: str) -> str:
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = steps[0].normalize_str(letter) if steps[0] else letter
+        return "".join(part for part, _ in steps[1].pre_tokenize_str(normal)) if steps[1] else normal
 
     def _plain_ids(self, word: str) -> list[int]:
-        return [token.id for token in self.model.tokenize(word.lower())]
+        return [token.id for token in self.model.tokenize(word.translate(self.letters))]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text and the end token, as 32-bit integers."""
         words, ends = at.words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         own = list(map(self.known.get, distinct))
         unseen = [i for i, ids in enumerate(own) if ids is None]
         rest = [distinct[i] for i in unseen]
-        # closing stops are tokens of their own after a letter or digit
-        bare = [b if b[-1:].isalnum() else w for b, w in zip([w.rstrip(".,") for w in rest], rest)]
-        stops = [w[len(b) :] for b, w in zip(bare, rest)]
-        new = [w for w in {*bare, *stops} if w not in self.known]
+        # closing marks are tokens of their own after a letter or digit
+        bare = [b if b[-1:].isalnum() else w for b, w in zip([w.rstrip(_MARKS) for w in rest], rest)]
+        marks = [w[len(b) :] for b, w in zip(bare, rest)]
+        new = [w for w in {*bare, *marks} if w not in self.known]
         other = []
         for word in new:
-            if self.plain and word.isascii() and word.isalpha():
+            if self.plain and _PLAIN_WORD(word):
                 self.known[word] = array("I", self._plain_ids(word)).tobytes()
             else:
                 other.append(word)
@@ -84,8 +99,8 @@ class WordTokenizer:
             some = other[k : k + 1000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
-        for i, word, stop in zip(unseen, bare, stops):
-            own[i] = self.known[word] + self.known[stop]
+        for i, word, mark in zip(unseen, bare, marks):
+            own[i] = self.known[word] + self.known[mark]
         codes, end = coded.indices.to_numpy().tolist(), np.uint32(END_TOKEN).tobytes()
         return [b"".join(map(own.__getitem__, codes[a:b])) + end for a, b in zip(ends, ends[1:])]
 
