@@ -86,7 +86,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
     """Turns and learned texts of each window, from its text and mask alone.
 
     Returns conv_id, window, turns (role and text of those that no earlier
-    window has) and learned (the texts under the loss mask).
+    window has), learned (the texts under the loss mask) and n_chars.
     """
     parts = F.split("text", END.replace("|", r"\|"))
     new = F.slice(parts, F.col("n_repeated").cast("int") + 1, F.size(parts) - 1 - F.col("n_repeated").cast("int"))
@@ -97,15 +97,13 @@ def read_windows(windows: DataFrame) -> DataFrame:
         return F.struct(unescaped(F.substr(role, F.lit(len(START) + 1))).alias("role"), unescaped(text).alias("text"))
 
     learned = F.transform("loss_spans", lambda s: unescaped(F.substr(F.col("text"), s["start"], s["length"])))
-    return windows.select("conv_id", "window", F.transform(new, turn).alias("turns"), learned.alias("learned"))
+    return windows.select("conv_id", "window", F.transform(new, turn).alias("turns"), learned.alias("learned"), F.length("text").alias("n_chars"))
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Check sums of each conversation as read back from its windows."""
-    chars = windows.groupBy("conv_id").agg(F.sum(F.length("text")).alias("formatted_chars"))
     read = read_windows(windows).withColumn("turns_text", F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""))
-    read = read.select("conv_id", "window", F.size("turns").alias("n"), "turns_text", F.array_join("learned", "").alias("loss_text"))
-    whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sort_array(F.collect_list(F.struct("window", "turns_text", "loss_text"))).alias("w"))
+    read = read.select("conv_id", "window", F.size("turns").alias("n"), "turns_text", F.array_join("learned", "").alias("loss_text"), "n_chars")
+    whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("n_chars").alias("formatted_chars"), F.sort_array(F.collect_list(F.struct("window", "turns_text", "loss_text"))).alias("w"))
     turns, loss = (F.array_join(f"w.{field}", "") for field in ("turns_text", "loss_text"))
-    digests = whole.select("conv_id", "n_turns", F.sha2(turns.cast("binary"), 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"))
-    return digests.alias("d").join(chars.alias("c"), F.col("d.conv_id").eqNullSafe(F.col("c.conv_id"))).select("d.*", "formatted_chars")
+    return whole.select("conv_id", "n_turns", F.sha2(turns.cast("binary"), 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,3 +72,12 @@ def test_repeated_rows_and_empty_table(make_docs, definition):
     docs = make_docs([(1, "same"), (1, "same"), (2, None)])
     assert sum(p.length for p in packing.pack(docs, definition).collect()) == 5
     assert packing.pack(docs.where("false"), definition).count() == 0
+
+
+def test_words_have_the_tokenizer_s_own_ids(definition):
+    # made-up words around the shortcuts for plain words and closing marks
+    words = ["Émigrés", "straße", "ÀÉ&&&", "été!", "dogs'", "it's", "'s", "É'", "a_b__", "b<|", "x²!", "½.", "µm", "Ÿ$$$", "a≠", "ΟΔΟΣ.", "été.", "≮", "x<|endoftext|>", "x<|endoftext|>.", "<|endoftext", "|>"]
+    tokenizer = Tokenizer.from_str(definition)
+    found = packing.WordTokenizer(definition).encode(pa.array([*words, " ".join(words)]))
+    wanted = [tokenizer.encode(t, add_special_tokens=False).ids + [packing.END_TOKEN] for t in [*words, " ".join(words)]]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == wanted
