@@ -16,7 +16,9 @@ from featuremart.llm.tables import saved
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return quality.keep_good(docs, quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    weights = quality.fit(docs, labels)
+    return quality.keep_good(docs, weights, quality.calibrated(docs, labels, weights))
 
 
 def identified_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

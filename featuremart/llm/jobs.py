@@ -22,9 +22,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of every document."""
-    docs = _table(spark, folder, "documents")
-    weights = quality.fit(docs, _table(spark, folder, "labels"))
-    return quality.score_documents(docs, weights).drop("score")
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    weights = quality.fit(docs, labels)
+    return quality.score_documents(docs, weights, quality.calibrated(docs, labels, weights)).drop("score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from featuremart.llm import quality
@@ -66,11 +67,38 @@ def test_junk_goes_and_clean_text_stays(spark, make_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in good}
 
 
+def test_one_insult_in_a_long_text_is_enough(spark, make_docs):
+    rng = random.Random(3)
+    rows = [(i, invented(rng, 600)) for i in range(160)]
+    for i in range(0, 160, 4):  # made-up toxic text: one insult in normal prose
+        words = rows[i][1].split(" ")
+        words[rng.randrange(600)] = "scumbag"
+        rows[i] = (i, " ".join(words))
+    docs = make_docs(rows)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(120)], "doc_id long, quality int, toxic int")
+    weights = quality.fit(docs, labels)
+    rules = quality.calibrated(docs, labels, weights)
+    assert {r.doc_id for r in quality.keep_good(docs, weights, rules).collect()} == {i for i in range(160) if i % 4}
+
+
+def test_worst_window_matches_plain_version():
+    rules = quality.QualityRules()
+    weights = np.random.default_rng(2).normal(size=rules.buckets)
+    texts = odd_texts()[:-2]
+    found = quality.ratios(pa.array(texts), weights, rules)[1]
+    for i, text in enumerate(texts):
+        grams = quality._grams(pa.array([text]), rules)[0][: max(0, len(text.encode()) - rules.gram + 1)]
+        values = weights[grams]
+        windows = [values[k : k + rules.window].mean() for k in range(max(1, len(values) - rules.window + 1))] if len(values) else [0]
+        assert abs(found[i] - min(windows)) < 1e-6
+
+
 def test_no_labels_and_no_documents(spark, make_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = make_docs([(1, "some words " * 3 + "that are all different from each other here"), (1, None)])
     weights = quality.fit(docs, labels)
     assert abs(weights).max() == 0
+    assert quality.calibrated(docs, labels, weights) == quality.QualityRules()
     assert quality.score_documents(docs, weights).count() == 2
     empty = docs.where("false")
     assert quality.score_documents(empty, quality.fit(empty, labels)).count() == 0
