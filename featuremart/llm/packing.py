@@ -59,6 +59,7 @@ class WordTokenizer:
         if whole != a + b or self._ids(f"ab{_MARKS}") != whole:
             raise ValueError("packing needs a tokenizer that drops white space and parts words from marks")
         self.known: dict[str, bytes] = {}
+        self.parted: dict[str, bool] = {"": False}
         # how the model sees each letter; it gives the ids of plain words much faster than the whole tokenizer
         self.letters = {ord(c): self._seen(c) for c in map(chr, range(256)) if _PLAIN_WORD(c)}
         every = "".join(map(chr, self.letters))
@@ -75,6 +76,16 @@ class WordTokenizer:
     def _plain_ids(self, word: str) -> list[int]:
         return [token.id for token in self.model.tokenize(word.translate(self.letters))]
 
+    def _parts(self, letter: str) -> bool:
+        """Whether marks after this letter are tokens of their own.
+
+        Normalisation can end a letter in a combining mark, which joins them.
+        """
+        if letter not in self.parted:
+            normal = self.tokenizer.normalizer
+            self.parted[letter] = letter.isalnum() and (normal.normalize_str(letter) if normal else letter)[-1:].isalnum()
+        return self.parted[letter]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text and the end token, as 32-bit integers."""
         words, ends = at.words(texts)
@@ -85,8 +96,7 @@ class WordTokenizer:
         own = list(map(self.known.get, distinct))
         unseen = [i for i, ids in enumerate(own) if ids is None]
         rest = [distinct[i] for i in unseen]
-        # closing marks are tokens of their own after a letter or digit
-        bare = [b if b[-1:].isalnum() else w for b, w in zip([w.rstrip(_MARKS) for w in rest], rest)]
+        bare = [b if self._parts(b[-1:]) else w for b, w in zip([w.rstrip(_MARKS) for w in rest], rest)]
         marks = [w[len(b) :] for b, w in zip(bare, rest)]
         new = [w for w in {*bare, *marks} if w not in self.known]
         other = []

@@ -81,3 +81,12 @@ def test_words_have_the_tokenizer_s_own_ids(definition):
     found = packing.WordTokenizer(definition).encode(pa.array([*words, " ".join(words)]))
     wanted = [tokenizer.encode(t, add_special_tokens=False).ids + [packing.END_TOKEN] for t in [*words, " ".join(words)]]
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == wanted
+
+
+def test_marks_after_any_letter_have_the_tokenizer_s_own_ids(definition):
+    # made-up words: every letter and digit before a full stop
+    words = ["ALİ.", "पहाड़,", "שׁ,", *(f"a{c}." for c in map(chr, range(0x30000)) if c.isalnum())]
+    found = packing.WordTokenizer(definition).encode(pa.array(words))
+    wanted = Tokenizer.from_str(definition).encode_batch_fast(words, add_special_tokens=False)
+    wrong = [w for w, ids, own in zip(words, found, wanted) if np.frombuffer(ids, dtype="<u4").tolist() != own.ids + [packing.END_TOKEN]]
+    assert not wrong
