@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuremart.llm import arrow_text as at
@@ -74,13 +74,14 @@ def simhashes(texts: pa.Array, width: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """One row per document: doc_id and its fingerprint ``print`` (as a signed long)."""
+    """One row per document: its columns but the text, and its fingerprint ``print`` (as a signed long)."""
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.steps(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(simhashes(at.text_column(batch, "text"), width).view(np.int64))], names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(simhashes(at.text_column(batch, "text"), width).view(np.int64))], names=[*others, "print"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
+    return docs.mapInArrow(run, docs.select(others).schema.add("print", "long"))
 
 
 def _reached(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,26 +174,40 @@ def near_links(prints: DataFrame) -> DataFrame:
     return shards.repartition(parts, "shard").sortWithinPartitions("shard").select("shard", "print").mapInArrow(_search, "a long, b long")
 
 
+def _lowest(prints: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Each ``print`` with its group's ``root``, and each root with the group's smallest non-NULL ``key``."""
+    distinct = saved(prints.groupBy("print").agg(F.min(key).alias("first")), "distinct-prints")
+    roots = connected(near_links(distinct.select("print"))).withColumnRenamed("node", "print")
+    groups = saved(distinct.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root")), "groups")
+    lowest = saved(groups.groupBy("root").agg(F.min("first").alias("lowest")), "lowest")
+    return groups.select("print", "root"), lowest
+
+
 def near_duplicates(docs: DataFrame, width: int = 4) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
 
     component_id is the smallest doc_id that links lead to, the document's own
     included.
     """
-    prints = saved(fingerprints(docs, width), "fingerprints")
-    distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    roots = connected(near_links(distinct.select("print"))).withColumnRenamed("node", "print")
-    groups = saved(distinct.join(roots, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root")), "groups")
-    lowest = saved(groups.groupBy("root").agg(F.min("first_id").alias("component_id")), "lowest-ids")
-    by_print = saved(groups.join(lowest, "root").select("print", "component_id"), "components")
+    prints = saved(fingerprints(docs.select("doc_id", "text"), width), "fingerprints")
+    groups, lowest = _lowest(prints, F.col("doc_id"))
+    by_print = saved(groups.join(lowest, "root").select("print", F.col("lowest").alias("component_id")), "components")
     return prints.join(by_print, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 4) -> DataFrame:
-    """The documents without those whose group has a smaller doc_id.
+    """One row of each group of near duplicates: that with the smallest doc_id.
 
-    Rows that share one doc_id are one document and stay or go together; rows
-    without a doc_id stay.
+    Rows count one by one, also those that share a doc_id or have none; a row
+    without a doc_id stays only if its whole group has none.
     """
-    removed = saved(near_duplicates(docs, width).where("doc_id <> component_id").select("doc_id").distinct(), "removed")
-    return docs.join(removed, "doc_id", "left_anti").select(*docs.columns)
+    row = "row_id"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    # written, so that a row has the same number whenever it is read
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    prints = saved(fingerprints(numbered.select("doc_id", F.col(row).alias("row"), "text"), width), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = _lowest(prints, first)[1].select("lowest.row")
+    removed = saved(prints.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", row), "removed")
+    return numbered.join(removed, row, "left_anti").select(*docs.columns)

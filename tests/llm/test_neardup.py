@@ -58,9 +58,19 @@ def test_groups_match_brute_force(make_docs):
     assert {r.doc_id for r in kept.collect()} == set(groups.values())
 
 
+def test_rows_with_a_shared_or_missing_id_are_removed_too(make_docs):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join("".join(rng.choice("abcde") for _ in range(5)) for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (None, a), (5, a), (1, b), (None, c), (None, c), (7, d), (None, d)]
+    kept = neardup.keep_one_of_each(make_docs(rows).withColumnRenamed("lang", "row_id"))
+    assert kept.columns == ["doc_id", "text", "row_id", "source", "n_chars"]
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted([(1, a), (1, b), (0, c), (7, d)])
+
+
 def test_empty_table(make_docs):
     docs = make_docs([(1, "a")]).where("false")
     assert neardup.near_duplicates(docs).count() == 0
+    assert neardup.keep_one_of_each(docs).count() == 0
 
 
 def test_large_shards_are_divided_without_losing_links(spark, monkeypatch):
