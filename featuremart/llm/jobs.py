@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremart.llm import decontaminate, language, licences, likelihood, neardup, packing, quality, sharding, warc
+from featuremart.llm import centroids, decontaminate, language, licences, likelihood, neardup, packing, quality, sharding, token_files, warc
 from featuremart.llm.tables import new_store
 
 
@@ -81,3 +81,39 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     docs = _table(spark, folder, "documents")
     return licences.find_notices(docs, licences.fit(docs))
+
+
+def run_summary(runs: DataFrame) -> DataFrame:
+    """Number of runs, the longest one, and digests of all runs and of the collapsed text.
+
+    The longest run with the smallest start, then period, is shown; its
+    ``exponent_milli`` is its length in thousandths of its period.
+    """
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("n"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    shown = runs.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("top"), F.concat_ws("", F.transform(lines, lambda x: F.concat(x, F.lit("\n")))).alias("all"), "collapsed")
+    length = -F.col("top.n")
+    return shown.select(
+        "doc_id", "n_runs", F.col("top.start").alias("start"), length.alias("length"), F.col("top.period").alias("period"),
+        F.floor(1000 * length / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.col("all").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from compressed token files."""
+    files = new_store(spark, "token-files")
+    token_files.write(_table(spark, folder, "documents"), word_tokenizer(), files, end_token=2)
+    found = token_files.read(spark, files)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every 64-dimensional embedding after five rounds from 40 hashed starts."""
+    vectors = centroids.whole_vectors(_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")), dimensions=64, scale=256)
+    order = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")).cast("binary"), 256)
+    found, centres = centroids.cluster(vectors, centroids.first_by(vectors, order, 40), rounds=5)
+    digest = F.sha2(F.array_join(F.col("centre").cast("array<string>"), ",").cast("binary"), 256)
+    everything = Window.partitionBy(F.lit(1))  # one row for each centroid
+    shown = centres.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(everything).alias("inertia"), digest.alias("centroid_sha256"))
+    return found.join(F.broadcast(shown), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
