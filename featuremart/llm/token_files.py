@@ -41,6 +41,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from featuremart.llm import arrow_text as at
 from featuremart.llm.packing import WordTokenizer
@@ -55,7 +56,7 @@ CHECKPOINT_STEPS = 512
 #: A block is closed once it has so many ids.
 BLOCK_IDS = 1 << 16
 #: Ids that a task codes at once, in bytes.
-_STEP_BYTES = 8 << 20
+_STEP_BYTES = 4 << 20
 _BLOCKS_A_FILE = 400
 #: A state lies between this and 2**32 times it.
 _LOW = np.uint64(1 << 31)
@@ -164,34 +165,47 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _width(definition: str, end_token: int) -> str:
+    """The narrowest integers that hold every id."""
+    return "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_token + 1) <= 1 << 16 else "<u4"
+
+
+def _binaries(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A binary column of the numbers between neighbouring edges."""
+    ends = pa.py_buffer((edges * values.itemsize).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, ends, pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _ids(column: pa.Array, width: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all rows in a row, and the number of each."""
     body, ends = at.raw_bytes(column)
-    return np.frombuffer(body.tobytes(), dtype="<u4"), np.diff(ends) // 4
+    return np.frombuffer(body.tobytes(), dtype=width).astype(np.uint32), np.diff(ends) // np.dtype(width).itemsize
 
 
-def tokenized(docs: DataFrame, definition: str, end_token: int) -> DataFrame:
-    """doc_id and token ids (32-bit, little-endian) of every document, with the end token."""
+def tokenized(docs: DataFrame, definition: str, end_token: int, width: str = "<u4") -> DataFrame:
+    """doc_id and token ids (as integers of the given width) of every document, with the end token."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.uint32(end_token).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # a task has one core; more threads would only wait for each other
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in at.steps(batches, "text", 4 << 20):
-            ids = [own[:-4] + end for own in _tokenizer(shared.value).encode(at.text_column(batch, "text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            found = _tokenizer(shared.value).encode(at.text_column(batch, "text"))
+            edges = np.concatenate([[0], np.cumsum([len(own) // 4 for own in found])])
+            ids = np.frombuffer(b"".join(found), dtype="<u4").astype(width)
+            ids[edges[1:] - 1] = end_token
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binaries(ids, edges)], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def _counted(tokens: DataFrame) -> Frequencies:
+def _counted(tokens: DataFrame, width: str) -> Frequencies:
     """How often each id occurs; one row for each id of the vocabulary reaches the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in at.steps(batches, "ids", _STEP_BYTES):
-            more = np.bincount(_ids(batch.column("ids"))[0], minlength=len(total))
+            more = np.bincount(_ids(batch.column("ids"), width)[0], minlength=len(total))
             more[: len(total)] += total
             total = more
         seen = np.flatnonzero(total)
@@ -207,15 +221,16 @@ def write(docs: DataFrame, definition: str, folder: str, end_token: int) -> None
     ``definition`` is the tokenizer's JSON; ``end_token`` closes each document.
     """
     spark = docs.sparkSession
-    tokens = saved(tokenized(docs, definition, end_token).withColumn("row", F.monotonically_increasing_id()), "token-ids")
-    table = _counted(tokens)
+    width = _width(definition, end_token)
+    tokens = saved(tokenized(docs, definition, end_token, width).withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    table = _counted(tokens, width)
     shares = pa.table({"id": pa.array(table.ids, pa.int64()), "frequency": pa.array(table.size, pa.int64())})
     spark.createDataFrame(shares).coalesce(1).write.parquet(f"{folder}/frequencies")
     shared = spark.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.steps(batches, "ids", _STEP_BYTES):
-            ids, counts = _ids(batch.column("ids"))
+            ids, counts = _ids(batch.column("ids"), width)
             before = np.cumsum(counts) - counts
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(before // BLOCK_IDS)) + 1, [len(counts)]])
             sizes = np.add.reduceat(counts, cuts[:-1])
@@ -291,8 +306,7 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                         raise ValueError(f"the checksum of a block in {path} is wrong")
                     names, unnamed, counts = (np.concatenate([b[2][k] for b in some]) for k in range(3))
                     edges = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-                    values = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(edges * 4), pa.py_buffer(ids)]).cast(pa.binary())
-                    columns = [pa.array(names, mask=unnamed.astype(bool)), pa.array(start + edges[:-1]), pa.array(counts.astype(np.int64)), values]
+                    columns = [pa.array(names, mask=unnamed.astype(bool)), pa.array(start + edges[:-1]), pa.array(counts.astype(np.int64)), _binaries(ids, edges)]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids"])
                     start += int(ends[-1])
 
