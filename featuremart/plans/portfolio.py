@@ -40,16 +40,20 @@ def instalment_rows(loans: DataFrame) -> DataFrame:
     )
 
 
-def loan_instalments(loans: DataFrame) -> DataFrame:
-    """Instalments with delinquency measures; money taken as 32-bit float for ``dpd``."""
-    inst = instalment_rows(loans)
-    typed = inst.withColumns({
+def with_loan_delinquency(rows: DataFrame) -> DataFrame:
+    """Loan rows with delinquency measures; money taken as 32-bit float for ``dpd``."""
+    typed = rows.withColumns({
         "__due": F.col("due_amt").try_cast("float"),
         "__overdue": F.col("overdue_amt").try_cast("float"),
     })
     return with_delinquency(typed, overdue="__overdue", due="__due").drop("__due", "__overdue")
 
 
+def loan_instalments(loans: DataFrame) -> DataFrame:
+    """One row per instalment with delinquency measures."""
+    return with_loan_delinquency(instalment_rows(loans))
+
+
 def read_instalments(spark: SparkSession, source_dir: str) -> DataFrame:
     return loan_instalments(raw.read_raw(spark, source_dir, raw.LOANS))
 
@@ -62,9 +66,8 @@ def loan_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def portfolio_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per snapshot month: loans, customers, balances, arrears and share past due."""
-    inst = read_instalments(spark, source_dir)
+def monthly_summary(inst: DataFrame) -> DataFrame:
+    """Summary of instalments with delinquency measures, per snapshot month."""
     summary = inst.groupBy(SNAPSHOT).agg(
         F.count_distinct("loan_id").alias("loans"),
         F.count_distinct(CUSTOMER_ID).alias("customers"),
@@ -75,6 +78,11 @@ def portfolio_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return summary.withColumn("past_due_rate", F.col("loans_past_due") / F.col("loans"))
 
 
+def portfolio_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot month: loans, customers, balances, arrears and share past due."""
+    return monthly_summary(read_instalments(spark, source_dir))
+
+
 def dpd_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per snapshot month and days-past-due bucket: loans, balance and share of the month."""
     inst = read_instalments(spark, source_dir).withColumn("bucket", dpd_bucket("dpd"))
