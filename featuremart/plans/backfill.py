@@ -6,9 +6,10 @@ requested months (not one job per month), written with dynamic partition
 overwrite so other months stay as they are.
 
 Progress is kept in a manifest table inside the store: a table-month is
-recorded only after the write that produced it has committed.  A restarted
-backfill skips recorded table-months and redoes the rest, so an interrupted
-run followed by a restart gives the same tables as one uninterrupted run.
+recorded only after the write that produced it has committed, and its older
+record is voided before.  A restarted backfill skips recorded table-months and
+redoes the rest with all that is built from them, so a run or rerun that stops
+gives, once restarted, the same tables as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -17,36 +18,23 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuremart.functions.dates import month_list
 from featuremart.operators.schema import SNAPSHOT
-from featuremart.plans.bronze import DEFAULT_END, DEFAULT_START, bronze_frame, bronze_path
-from featuremart.plans.gold import build_gold, coverage_frame
+from featuremart.plans.bronze import BRONZE_SOURCES, DEFAULT_END, DEFAULT_START, bronze_frame, bronze_path, build_bronze
+from featuremart.plans.gold import GOLD_TABLE, build_gold, coverage_frame, gold_records
 from featuremart.plans.quality import require_sources
-from featuremart.plans.silver import build_silver, silver_feature_frame, silver_path
-from featuremart.sources import raw
-from featuremart.sources.snapshots import observed, read_snapshots, write_snapshots
+from featuremart.plans.silver import SILVER_TABLES, build_silver, silver_feature_frame, silver_path
+from featuremart.sources import manifest, raw
+from featuremart.sources.manifest import read_manifest
+from featuremart.sources.snapshots import read_snapshots
 from featuremart.sources.storage import new_store, table_path
 
-BRONZE_TABLES = {
-    raw.LOANS: "bronze_loan_daily",
-    raw.CLICKSTREAM: "bronze_feature_clickstream",
-    raw.ATTRIBUTES: "bronze_feature_attributes",
-    raw.FINANCIALS: "bronze_feature_financials",
-}
-SILVER_TABLES = {
-    raw.LOANS: "silver_loan_daily",
-    raw.CLICKSTREAM: "silver_feature_clickstream",
-    raw.ATTRIBUTES: "silver_feature_attributes",
-    raw.FINANCIALS: "silver_feature_financials",
-}
-GOLD_TABLE = "gold_feature_store"
+BRONZE_TABLES = {source: spec.table for source, spec in BRONZE_SOURCES.items()}
 LAYER_TABLES = [*BRONZE_TABLES.values(), *SILVER_TABLES.values(), GOLD_TABLE]
 
-MANIFEST_SCHEMA = ("table_name string, snapshot_date date, status string, rows_in bigint, "
-                   "rows_written bigint, run_id string, committed_at timestamp")
 RESULT_COLUMNS = ["table_name", SNAPSHOT, "status", "rows_written"]
 
 
@@ -62,16 +50,9 @@ class _Run:
     stop_after: int | None
     writes: int = 0
 
-    def manifest_path(self) -> str:
-        return table_path(self.store, "_manifest", "table_months")
-
-    def record(self, table: str, rows: list[tuple]) -> None:
-        """Append committed table-months: ``(month, status, rows_in, rows_written)``."""
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        data = [(table, m, status, rin, rout, self.run_id, now) for m, status, rin, rout in rows]
-        if data:
-            self.spark.createDataFrame(data, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self.manifest_path())
+    def record(self, rows: list[tuple]) -> None:
+        """Record committed table-months: ``(table, month, status, rows_in, rows_written)``."""
+        manifest.record(self.spark, self.store, rows, self.run_id)
 
     def wrote(self) -> None:
         self.writes += 1
@@ -79,25 +60,12 @@ class _Run:
             raise BackfillStopped(f"stopped after {self.writes} table writes")
 
 
-def read_manifest(spark: SparkSession, store: str) -> DataFrame:
-    """Latest committed record per table-month of a store (empty when nothing is recorded)."""
-    path = table_path(store, "_manifest", "table_months")
-    try:
-        df = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return df.groupBy("table_name", SNAPSHOT).agg(
-        F.max_by(F.struct("status", "rows_in", "rows_written", "run_id", "committed_at"),
-                 "committed_at").alias("r")
-    ).select("table_name", SNAPSHOT, "r.*")
-
-
-def _completed(spark: SparkSession, store: str, months: list[_dt.date]) -> set[tuple[str, _dt.date]]:
-    if not months:
-        return set()
-    rows = read_manifest(spark, store).where(F.col(SNAPSHOT).isin(months)).select(
-        "table_name", SNAPSHOT).collect()
-    return {(r["table_name"], r[SNAPSHOT]) for r in rows}
+def _pending(spark: SparkSession, store: str, months: list[_dt.date], resume: bool) -> dict[str, list[_dt.date]]:
+    """Months that each table still needs; a table built from a pending one is pending too."""
+    done = {(r.table_name, r[SNAPSHOT]) for r in read_manifest(spark, store).select("table_name", SNAPSHOT).collect()} if resume else set()
+    open_ = {(t, m) for t in LAYER_TABLES for m in months if (t, m) not in done}
+    stale = {(later, m) for t, m in open_ for later in manifest.built_from(t)}
+    return {t: [m for m in months if (t, m) in stale] for t in LAYER_TABLES}
 
 
 def run_backfill(spark: SparkSession, source_dir: str, months: list[_dt.date], store: str,
@@ -111,52 +79,42 @@ def run_backfill(spark: SparkSession, source_dir: str, months: list[_dt.date], s
     """
     require_sources(spark, source_dir)
     run = _Run(spark, store, uuid.uuid4().hex, stop_after)
-    done = _completed(spark, store, months) if resume else set()
-
-    def todo(table: str, candidates: list[_dt.date]) -> list[_dt.date]:
-        return [m for m in candidates if (table, m) not in done]
+    pending = _pending(spark, store, months, resume)
+    # Whatever is about to change is unfinished from now on, so a run that stops is always taken up again.
+    manifest.void(spark, store, {(table, m) for table, todo in pending.items() for m in todo}, run.run_id)
 
     written: dict[str, dict[_dt.date, int]] = {}
     for source, table in BRONZE_TABLES.items():
-        pending = todo(table, months)
-        if not pending:
+        todo = pending[table]
+        if not todo:
             continue
-        # The raw rows are counted as the write scans them; no second pass.
-        loaded = Observation(f"raw_{source}_{run.run_id}")
-        raw_df = raw.read_raw(spark, source_dir, source).observe(loaded, F.count(F.lit(1)).alias("rows"))
-        counts = write_snapshots(bronze_frame(raw_df, source, pending), bronze_path(store, source), pending)
-        metrics = observed(loaded)
-        raw_rows = int(metrics.get("rows") or 0) if metrics is not None else raw.read_raw(
-            spark, source_dir, source).count()
+        raw_rows, counts = build_bronze(spark, source_dir, source, todo, store)
         written[table] = counts
-        run.record(table, [(m, "written", raw_rows, counts[m]) for m in pending])
+        run.record([(table, m, manifest.WRITTEN, raw_rows, counts[m]) for m in todo])
         run.wrote()
 
     silver = {}
     for source, table in SILVER_TABLES.items():
-        pending = todo(table, months)
-        if not pending:
+        todo = pending[table]
+        if not todo:
             continue
         like = bronze_frame(raw.read_raw(spark, source_dir, source), source, [])
-        bronze = read_snapshots(spark, bronze_path(store, source), pending, like=like)
+        bronze = read_snapshots(spark, bronze_path(store, source), todo, like=like)
         bronze_counts = written.get(BRONZE_TABLES[source], {})
-        if any(m not in bronze_counts for m in pending):
-            bronze_counts = _month_counts_of(spark, store, BRONZE_TABLES[source], pending)
-        _, counts = build_silver(spark, bronze, source, pending, store)
-        run.record(table, [(m, "written", bronze_counts.get(m), counts[m]) for m in pending])
+        if any(m not in bronze_counts for m in todo):
+            bronze_counts = _month_counts_of(spark, store, BRONZE_TABLES[source], todo)
+        _, counts = build_silver(spark, bronze, source, todo, store)
+        run.record([(table, m, manifest.WRITTEN, bronze_counts.get(m), counts[m]) for m in todo])
         run.wrote()
 
-    labels = raw.read_raw(spark, source_dir, raw.LABELS)
-    coverage = {r[SNAPSHOT]: (r["status"], r["label_rows"]) for r in coverage_frame(spark, labels, months).collect()}
-    pending = todo(GOLD_TABLE, months)
-    if pending:
+    todo = pending[GOLD_TABLE]
+    if todo:
+        labels = raw.read_raw(spark, source_dir, raw.LABELS)
         for source in raw.FEATURE_SOURCES:
             like_src = bronze_frame(raw.read_raw(spark, source_dir, source), source, [])
             silver[source] = _silver_table(spark, store, source, like_src)
-        _, counts, built = build_gold(spark, labels, silver, pending, store)
-        rows = [(m, "written", coverage[m][1], counts.get(m, 0)) for m in built]
-        rows += [(m, "skipped", coverage[m][1], None) for m in pending if m not in built]
-        run.record(GOLD_TABLE, rows)
+        _, counts, built = build_gold(spark, labels, silver, todo, store)
+        run.record(gold_records(coverage_frame(spark, labels, todo).collect(), counts, built))
         run.wrote()
 
     return backfill_status(spark, store, months)
@@ -175,10 +133,10 @@ def _month_counts_of(spark: SparkSession, store: str, table: str, months: list[_
 
 def backfill_status(spark: SparkSession, store: str, months: list[_dt.date]) -> DataFrame:
     """Status and committed row count of every table-month of ``months`` in a store."""
-    manifest = read_manifest(spark, store)
+    records = read_manifest(spark, store)
     if not months:
-        return manifest.where(F.lit(False)).select(*RESULT_COLUMNS)
-    return manifest.where(F.col(SNAPSHOT).isin(months)).select(*RESULT_COLUMNS)
+        return records.where(F.lit(False)).select(*RESULT_COLUMNS)
+    return records.where(F.col(SNAPSHOT).isin(months)).select(*RESULT_COLUMNS)
 
 
 def monthly_backfill(spark: SparkSession, source_dir: str, start: str = DEFAULT_START,
@@ -217,11 +175,11 @@ def row_audit(spark: SparkSession, source_dir: str, start: str = DEFAULT_START,
     store = store or new_store(spark, "audit")
     months = month_list(start, end)
     run_backfill(spark, source_dir, months, store, resume=False)
-    manifest = read_manifest(spark, store).where(
-        F.col(SNAPSHOT).isin(months) if months else F.lit(False)).where(F.col("status") == "written")
+    records = read_manifest(spark, store).where(
+        F.col(SNAPSHOT).isin(months) if months else F.lit(False)).where(F.col("status") == manifest.WRITTEN)
     is_bronze = F.col("table_name").startswith("bronze_")
     taken = F.sum("rows_written").over(Window.partitionBy("table_name"))
-    return manifest.select(
+    return records.select(
         "table_name", SNAPSHOT, "rows_in", F.col("rows_written").alias("rows_out"),
         F.when(is_bronze, F.col("rows_in") - taken).otherwise(F.col("rows_in") - F.col("rows_written"))
         .alias("rows_removed"),

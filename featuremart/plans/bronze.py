@@ -6,21 +6,24 @@ rule, ``snapshot_date`` text is parsed with the ingest rule, and rows whose
 date is one of the requested months are written to a table partitioned by
 ``snapshot_date``.  Values are not cleaned; mid-month, unparsed and
 out-of-range rows are left out (see :mod:`featuremart.plans.quality` for the
-account of rejected rows).
+account of rejected rows).  Rows read and saved per month are recorded in the
+store's manifest.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date, month_list, months_filter
 from featuremart.operators.schema import SNAPSHOT, canonical_id, loose_id_rule, strict_id_rule
-from featuremart.sources import raw
-from featuremart.sources.snapshots import read_snapshots, write_snapshots
+from featuremart.sources import manifest, raw
+from featuremart.sources.snapshots import observed, read_snapshots, write_snapshots
 from featuremart.sources.storage import new_store, table_path
 
 DEFAULT_START = "2023-01-01"
@@ -57,13 +60,17 @@ def bronze_frame(raw_df: DataFrame, source: str, months: list[_dt.date]) -> Data
 
 
 def build_bronze(spark: SparkSession, source_dir: str, source: str, months: list[_dt.date],
-                 store: str) -> tuple[DataFrame, dict[_dt.date, int]]:
-    """Write the bronze table of ``source`` for ``months``; return it and its month counts."""
-    spec = BRONZE_SOURCES[source]
-    frame = bronze_frame(raw.read_raw(spark, source_dir, source), source, months)
-    path = table_path(store, "bronze", source)
-    counts = write_snapshots(frame, path, months)
-    return read_snapshots(spark, path, months, like=frame), counts
+                 store: str) -> tuple[int, dict[_dt.date, int]]:
+    """Write the bronze table of ``source`` for ``months``; return raw rows read and rows saved per month.
+
+    The raw rows are counted as the write scans them; no second pass.
+    """
+    loaded = Observation(f"raw_{source}_{uuid.uuid4().hex}")
+    extract = raw.read_raw(spark, source_dir, source)
+    counts = write_snapshots(bronze_frame(extract.observe(loaded, F.count(F.lit(1)).alias("rows")), source, months),
+                             bronze_path(store, source), months)
+    metrics = observed(loaded) if months else {"rows": 0}
+    return int(metrics["rows"] if metrics and metrics.get("rows") is not None else extract.count()), counts
 
 
 def bronze_path(store: str, source: str) -> str:
@@ -71,9 +78,13 @@ def bronze_path(store: str, source: str) -> str:
 
 
 def _run(spark, source_dir, source, start, end, store):
-    store = store or new_store(spark, "bronze")
-    table, _ = build_bronze(spark, source_dir, source, month_list(start, end), store)
-    return table
+    store, months = store or new_store(spark, "bronze"), month_list(start, end)
+    table = BRONZE_SOURCES[source].table
+    manifest.void_from(spark, store, table, months)
+    read, counts = build_bronze(spark, source_dir, source, months, store)
+    manifest.record(spark, store, [(table, m, manifest.WRITTEN, read, counts[m]) for m in months])
+    return read_snapshots(spark, bronze_path(store, source), months,
+                          like=bronze_frame(raw.read_raw(spark, source_dir, source), source, months))
 
 
 def bronze_loan_daily(spark: SparkSession, source_dir: str, start: str = DEFAULT_START,

@@ -28,11 +28,12 @@ from featuremart.operators.schema import (
 )
 from featuremart.plans.bronze import DEFAULT_END, DEFAULT_START, bronze_frame
 from featuremart.plans.silver import silver_feature_frame
-from featuremart.sources import raw
+from featuremart.sources import manifest, raw
 from featuremart.sources.snapshots import read_snapshots, write_snapshots
 from featuremart.sources.storage import new_store, table_path
 
 GOLD = "feature_store"
+GOLD_TABLE = "gold_feature_store"
 LABEL_COLUMNS = [CUSTOMER_ID, SNAPSHOT, "label", "label_def"]
 
 
@@ -158,14 +159,26 @@ def silver_in_plan(spark: SparkSession, source_dir: str, months: list[_dt.date])
 
 def gold_feature_store(spark: SparkSession, source_dir: str, start: str = DEFAULT_START,
                        end: str = DEFAULT_END, store: str | None = None) -> DataFrame:
-    """Build and write the gold feature store for the requested months."""
+    """Build and write the gold feature store for the requested months.
+
+    The store's manifest tells which months were written and which were skipped
+    for want of labels.
+    """
     store = store or new_store(spark, "gold")
     months = month_list(start, end)
+    manifest.void_from(spark, store, GOLD_TABLE, months)
     labels = raw.read_raw(spark, source_dir, raw.LABELS)
-    table, _, _ = build_gold(spark, labels, silver_in_plan(spark, source_dir, months), months, store)
+    table, counts, built = build_gold(spark, labels, silver_in_plan(spark, source_dir, months), months, store)
+    manifest.record(spark, store, gold_records(coverage_frame(spark, labels, months).collect(), counts, built))
     return table
 
 
+def gold_records(coverage: list, counts: dict[_dt.date, int], built: list[_dt.date]) -> list[tuple]:
+    """Manifest records of the gold months, from their label coverage."""
+    return [(GOLD_TABLE, r[SNAPSHOT], manifest.WRITTEN, r["label_rows"], counts.get(r[SNAPSHOT], 0)) if r[SNAPSHOT] in built
+            else (GOLD_TABLE, r[SNAPSHOT], manifest.SKIPPED, r["label_rows"], None) for r in coverage]
+
+
 def coverage_by_feature(labels: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
     """Per month: distinct label keys and how many find a row in each silver table."""
     keys = labels.select(*KEYS).distinct()

@@ -6,16 +6,19 @@ selects, and one row per cleaned ``(Customer_ID, snapshot_date)``.  The loan
 table is typed and gets its delinquency measures; it keeps every row.
 
 Everything is column expressions plus, for feature tables, one grouped
-de-duplication on the key, which Spark pre-aggregates before the shuffle.
+de-duplication on the key, which Spark pre-aggregates before the shuffle.  Rows
+read and written per month, and so the duplicates removed, are recorded in the
+store's manifest.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,6 +33,7 @@ from featuremart.operators.schema import (
     CUSTOMER_ID,
     KEYS,
     SNAPSHOT,
+    canonical_date_column,
     coerce_columns,
     numeric_columns,
     prefix_rule,
@@ -37,8 +41,8 @@ from featuremart.operators.schema import (
     suffix_rule,
 )
 from featuremart.plans.bronze import DEFAULT_END, DEFAULT_START, bronze_frame
-from featuremart.sources import raw
-from featuremart.sources.snapshots import read_snapshots, write_snapshots
+from featuremart.sources import manifest, raw
+from featuremart.sources.snapshots import month_counts, observed, read_snapshots, write_snapshots
 from featuremart.sources.storage import new_store, table_path
 
 
@@ -58,6 +62,8 @@ SILVER_FEATURES = {
                                   suffix_rule(FINANCIAL_NUMERIC_SUFFIXES)),
 }
 
+SILVER_TABLES = {raw.LOANS: "silver_loan_daily", **{s: f.table for s, f in SILVER_FEATURES.items()}}
+
 # Types of the loan columns in the silver loan table; money is 32-bit float.
 LOAN_TYPES = {
     "loan_id": "string",
@@ -125,10 +131,17 @@ def build_silver(spark: SparkSession, bronze_df: DataFrame, source: str, months:
 
 
 def _run(spark, source_dir, source, start, end, store):
-    store = store or new_store(spark, "silver")
-    months = month_list(start, end)
-    bronze = bronze_frame(raw.read_raw(spark, source_dir, source), source, months)
-    table, _ = build_silver(spark, bronze, source, months, store)
+    store, months = store or new_store(spark, "silver"), month_list(start, end)
+    name = SILVER_TABLES[source]
+    manifest.void_from(spark, store, name, months)
+    extract = canonical_date_column(raw.read_raw(spark, source_dir, source))
+    read = Observation(f"silver_{source}_{uuid.uuid4().hex}")
+    bronze = bronze_frame(extract, source, months)
+    per_month = [F.count_if(F.col(SNAPSHOT) == F.lit(m)).alias(str(m)) for m in months]
+    table, counts = build_silver(spark, bronze.observe(read, F.count(F.lit(1)).alias("rows"), *per_month), source, months, store)
+    metrics = observed(read) if months else {}
+    rows_in = month_counts(bronze, months) if metrics is None else {m: metrics.get(str(m)) or 0 for m in months}
+    manifest.record(spark, store, [(name, m, manifest.WRITTEN, rows_in[m], counts[m]) for m in months])
     return table
 
 

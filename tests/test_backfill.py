@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from featuremart.functions.dates import month_list
-from featuremart.plans import backfill
+from featuremart.plans import backfill, bronze, gold, silver
 from featuremart.plans.bronze import bronze_path
 from featuremart.plans.gold import gold_path
 from featuremart.plans.silver import silver_path
 from featuremart.sources import raw
+from featuremart.sources.manifest import read_manifest
 from featuremart.sources.snapshots import read_snapshots, write_snapshots
 
 START, END = "2023-01-01", "2023-04-01"
@@ -83,6 +84,75 @@ def test_restart_after_stop_gives_the_uninterrupted_result(spark, folder):
     assert _contents(spark, clean) == _contents(spark, resumed)
 
 
+def _changed_sources(spark, folder: str) -> str:
+    """A copy of the extracts in which every table has lost some rows."""
+    changed = tempfile.mkdtemp(prefix="changed-")
+    for source in raw.ALL_SOURCES:
+        table = raw.read_raw(spark, folder, source)
+        table.where(F.pmod(F.xxhash64("Customer_ID"), F.lit(3)) > 0).write.parquet(raw.raw_path(changed, source))
+    return changed
+
+
+def test_rerun_that_stops_anywhere_is_completed_by_a_restart(spark, folder):
+    months = MONTHS[:2]
+    changed = _changed_sources(spark, folder)
+    fresh = tempfile.mkdtemp(prefix="fresh-")
+    expected = sorted(map(tuple, backfill.run_backfill(spark, changed, months, fresh, resume=False).collect()))
+    wanted = _contents(spark, fresh)
+    store = tempfile.mkdtemp(prefix="rerun-")
+    for writes in range(1, 10):
+        backfill.run_backfill(spark, folder, months, store, resume=False)
+        with pytest.raises(backfill.BackfillStopped):
+            backfill.run_backfill(spark, changed, months, store, resume=False, stop_after=writes)
+        assert backfill.backfill_status(spark, store, months).count() == writes * len(months)
+        found = backfill.run_backfill(spark, changed, months, store, resume=True)
+        assert sorted(map(tuple, found.collect())) == expected
+        assert _contents(spark, store) == wanted
+
+
+def test_single_layer_runs_record_rows_and_skipped_months(spark, folder):
+    store = tempfile.mkdtemp(prefix="layers-")
+    start, end = "2023-01-01", "2023-03-01"
+    for source, table in backfill.BRONZE_TABLES.items():
+        getattr(bronze, table)(spark, folder, start, end, store)
+    for source, table in backfill.SILVER_TABLES.items():
+        getattr(silver, table)(spark, folder, start, end, store)
+    no_labels = "2030-01-01"
+    gold.gold_feature_store(spark, folder, start, end, store)
+    gold.gold_feature_store(spark, folder, no_labels, no_labels, store)
+    told = {(r.table_name, r.snapshot_date): r for r in read_manifest(spark, store).collect()}
+    assert len(told) == 9 * 3 + 1
+    tables = _tables(spark, store)
+    for source, table in backfill.BRONZE_TABLES.items():
+        extract = raw.read_raw(spark, folder, source).count()
+        for month in month_list(start, end):
+            saved = tables[f"bronze_{source}"].where(F.col("snapshot_date") == month).count()
+            cleaned = tables[f"silver_{source}"].where(F.col("snapshot_date") == month).count()
+            r, s = told[table, month], told[backfill.SILVER_TABLES[source], month]
+            assert (r.rows_in, r.rows_written, s.rows_in, s.rows_written) == (extract, saved, saved, cleaned)
+    skipped = told["gold_feature_store", dt.date(2030, 1, 1)]
+    assert (skipped.status, skipped.rows_in, skipped.rows_written) == ("skipped", 0, None)
+    # A new bronze month makes what was built from it unfinished.
+    bronze.bronze_feature_clickstream(spark, folder, start, start, store)
+    left = {(r.table_name, r.snapshot_date) for r in read_manifest(spark, store).collect()}
+    january = dt.date(2023, 1, 1)
+    assert told.keys() - left == {("silver_feature_clickstream", january), ("gold_feature_store", january)}
+
+
+def test_row_audit_adds_up(spark, folder):
+    audit = backfill.row_audit(spark, folder, "2023-01-01", "2023-02-01").collect()
+    assert len(audit) == 18
+    for table in backfill.LAYER_TABLES:
+        rows = [r for r in audit if r.table_name == table]
+        if table.startswith("bronze_"):
+            # What no month took was removed.
+            assert {r.rows_removed for r in rows} == {rows[0].rows_in - sum(r.rows_out for r in rows)}
+        else:
+            assert all(r.rows_removed == r.rows_in - r.rows_out >= 0 for r in rows)
+    clicks = raw.read_raw(spark, folder, raw.CLICKSTREAM).count()
+    assert {r.rows_in for r in audit if r.table_name == "bronze_feature_clickstream"} == {clicks}
+
+
 def test_emptied_month_loses_old_rows_and_other_months_stay(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="snap-"), "t")
     jan, feb = dt.date(2023, 1, 1), dt.date(2023, 2, 1)

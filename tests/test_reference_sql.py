@@ -11,7 +11,19 @@ import os
 
 import pytest
 
-from featuremart.plans import bronze, customers, gold, history, labels, portfolio, quality, rules, silver
+from featuremart.plans import (
+    bronze,
+    customers,
+    gold,
+    history,
+    labels,
+    lifetimes,
+    portfolio,
+    quality,
+    rules,
+    segments,
+    silver,
+)
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -46,6 +58,10 @@ CASES = {
     "balance_rollforward": (portfolio.balance_rollforward, portfolio.BALANCE_ROLLFORWARD_SQL),
     "label_store_build": (labels.label_store_build, labels.LABEL_STORE_BUILD_SQL),
     "loan_history_features": (history.loan_history_features, history.LOAN_HISTORY_FEATURES_SQL),
+    "time_to_default_curve": (lifetimes.time_to_default_curve, lifetimes.TIME_TO_DEFAULT_CURVE_SQL),
+    "arrears_episodes": (lifetimes.arrears_episodes, lifetimes.ARREARS_EPISODES_SQL),
+    "loan_gap_overlap": (lifetimes.loan_gap_overlap, lifetimes.LOAN_GAP_OVERLAP_SQL),
+    "portfolio_cube": (segments.portfolio_cube, segments.PORTFOLIO_CUBE_SQL),
     "conflicting_duplicates": (quality.conflicting_duplicates, quality.CONFLICTING_DUPLICATES_SQL),
 }
 
