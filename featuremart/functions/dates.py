@@ -69,6 +69,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
+def utc_instant(text: str) -> Column:
+    """A point in time given as ISO text; UTC unless the text names another zone."""
+    moment = _dt.datetime.fromisoformat(text)
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=_dt.timezone.utc))
+
+
 def _as_date(value: str | _dt.date) -> _dt.date:
     if isinstance(value, _dt.datetime):
         return value.date()

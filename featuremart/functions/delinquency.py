@@ -31,9 +31,13 @@ def installments_missed(overdue: Column | str, due: Column | str) -> Column:
 
 
 def first_missed_date(snapshot: Column | str, missed: Column | str) -> Column:
-    """The snapshot date moved back ``missed`` months (day clamped); NULL unless missed > 0."""
-    m = _col(missed)
-    return F.when(m > 0, F.add_months(_col(snapshot), -m))
+    """The snapshot date moved back ``missed`` months (day clamped); NULL unless missed > 0.
+
+    NULL also where that would be before year 1, as after an absurd amount.
+    """
+    m, s = _col(missed), _col(snapshot)
+    known = F.year(s) * 12 + F.month(s) - 13
+    return F.when((m > 0) & (m <= known), F.add_months(s, -m))
 
 
 def days_past_due(overdue: Column | str, snapshot: Column | str, first_missed: Column | str) -> Column:

@@ -44,10 +44,10 @@ def as_of_join(keys: DataFrame, captures: DataFrame, feature_cols: list[str],
     ``captures`` must be unique on ``(Customer_ID, snapshot_date)``.  Both sides
     are stacked into one date-ordered sequence per customer; captures sort
     before keys of the same date, and a running ``last`` skipping NULLs carries
-    the latest capture forward.
+    the latest capture forward.  A NULL customer has no captures.
     """
     extra = [c for c in keys.columns if c not in KEYS]
-    cap = captures.select(
+    cap = captures.where(F.col(CUSTOMER_ID).isNotNull()).select(
         CUSTOMER_ID, SNAPSHOT, F.lit(0).alias("__kind"),
         F.struct(F.col(SNAPSHOT).alias(date_name), *feature_cols).alias("__cap"),
         *[F.lit(None).cast(keys.schema[c].dataType).alias(c) for c in extra],

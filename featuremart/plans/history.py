@@ -59,7 +59,8 @@ def loan_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = raw.read_raw(spark, source_dir, raw.LABELS).select(
         F.col(CUSTOMER_ID).cast("string").alias(CUSTOMER_ID), F.col(SNAPSHOT).cast("date").alias(SNAPSHOT),
     ).distinct().withColumn("__label", F.lit(True))
-    changes = loan_changes(read_instalments(spark, source_dir)).withColumnRenamed("known_from", SNAPSHOT)
+    loans = read_instalments(spark, source_dir).where(F.col(CUSTOMER_ID).isNotNull())
+    changes = loan_changes(loans).withColumnRenamed("known_from", SNAPSHOT)
     # A range frame takes in all rows of the label's own day.
     past = (Window.partitionBy(CUSTOMER_ID).orderBy(SNAPSHOT)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremart.functions.dates import bronze_date, is_month_start, month_list, months_filter, utc_date
+from featuremart.functions.dates import bronze_date, is_month_start, month_list, months_filter, utc_date, utc_instant
 from featuremart.operators.dedup import dedup_by_key
 from featuremart.operators.schema import CUSTOMER_ID, KEYS, SNAPSHOT, strict_id_rule, canonical_id
 from featuremart.plans.bronze import DEFAULT_END, DEFAULT_START, bronze_frame
@@ -23,15 +23,15 @@ from featuremart.plans.portfolio import loan_instalments
 from featuremart.plans.silver import clean_features, silver_feature_frame
 from featuremart.sources import raw
 from featuremart.sources.snapshots import read_snapshots, write_snapshots
-from featuremart.sources.storage import new_store, table_path
+from featuremart.sources.storage import new_store, stored_table, table_path
 
 CURRENT_COLUMNS = ["loan_id", CUSTOMER_ID, "installment_num", SNAPSHOT, "balance", "overdue_amt", "dpd",
                    "ingested_at"]
 
 
 def arrival_month(ts: F.Column) -> F.Column:
-    """The first day of the UTC month in which a row arrived."""
-    return F.trunc(utc_date(ts), "month")
+    """The first day of the UTC month in which a row arrived; the first of all if unknown."""
+    return F.coalesce(F.trunc(utc_date(ts), "month"), F.lit(_dt.date(1970, 1, 1)))
 
 
 def merge_current(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
@@ -56,8 +56,12 @@ def current_loans(spark: SparkSession, source_dir: str, as_of: str | None = None
     store = store or new_store(spark, "current")
     loans = raw.read_raw(spark, source_dir, raw.LOANS)
     if as_of is not None:
-        loans = loans.where(F.col("ingested_at") <= F.to_timestamp(F.lit(as_of)))
-    inst = loan_instalments(loans).withColumn("__arrived", arrival_month(F.col("ingested_at")))
+        loans = loans.where(F.col("ingested_at") <= utc_instant(as_of))
+    # Written once by arrival month, so each merge reads only what arrives with it.
+    arrivals = table_path(store, "loan_current", "arrivals")
+    inst = loan_instalments(loans).select(*CURRENT_COLUMNS, arrival_month(F.col("ingested_at")).alias("__arrived"))
+    inst.hint("rebalance", "__arrived").write.mode("overwrite").partitionBy("__arrived").parquet(arrivals)
+    inst = stored_table(spark, arrivals, inst.schema)
     months = sorted(r["__arrived"] for r in inst.select("__arrived").distinct().collect())
     current = None
     for i, month in enumerate(months):
@@ -117,7 +121,10 @@ def attribute_captures(spark: SparkSession, source_dir: str) -> DataFrame:
 def attribute_history(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Versioned occupation and segment history, merged month by month."""
     store = store or new_store(spark, "history")
-    captures = attribute_captures(spark, source_dir)
+    raw_captures = attribute_captures(spark, source_dir).select(*KEYS, "Occupation", "Segment")
+    path = table_path(store, "attribute_history", "captures")
+    raw_captures.hint("rebalance", SNAPSHOT).write.mode("overwrite").partitionBy(SNAPSHOT).parquet(path)
+    captures = stored_table(spark, path, raw_captures.schema)
     months = sorted(r[SNAPSHOT] for r in captures.select(SNAPSHOT).distinct().collect())
     history = None
     for i, month in enumerate(months):
@@ -147,7 +154,7 @@ def feature_store_upsert(spark: SparkSession, source_dir: str, cutoff: str = DEF
     """
     store = store or new_store(spark, "upsert")
     months = month_list(start, end)
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_instant(cutoff)
     labels_raw = raw.read_raw(spark, source_dir, raw.LABELS)
     clicks_raw = raw.read_raw(spark, source_dir, raw.CLICKSTREAM)
 

@@ -93,7 +93,7 @@ def default_model_scores(spark: SparkSession, source_dir: str, split_month: str
     rows.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
     split = F.to_date(F.lit(split_month))
-    train = rows.where(F.col(SNAPSHOT) < split).withColumn("label", F.col("label").cast("double"))
+    train = rows.where((F.col(SNAPSHOT) < split) & F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
     fitted = risk_pipeline(observed_columns(train, numeric), ["Credit_Mix"]).fit(train)
     # Scoring uses the saved model, which carries no training summary (and so
     # no reference to the session) into the scoring tasks.
@@ -139,8 +139,8 @@ def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     clicks = clean_features(clicks.where(is_month_start(SNAPSHOT)), raw.CLICKSTREAM)
     fe = [c for c in clicks.columns if c.startswith("fe_")]
     activity = clicks.select(CUSTOMER_ID, sum((F.coalesce(F.col(c), F.lit(0.0)) for c in fe), F.lit(0.0))
-                             .alias("clicks")).groupBy(CUSTOMER_ID).agg(
-        F.avg("clicks").alias("mean_clicks"), F.count(F.lit(1)).alias("active_months"))
+                             .alias("clicks"), SNAPSHOT).groupBy(CUSTOMER_ID).agg(
+        F.avg("clicks").alias("mean_clicks"), F.count_distinct(SNAPSHOT).alias("active_months"))
     return latest.join(activity, CUSTOMER_ID, "full").where(F.col(CUSTOMER_ID).isNotNull())
 
 
@@ -149,9 +149,10 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4, seed: in
     feats = customer_features(spark, source_dir)
     numeric = [c for c in feats.columns if c != CUSTOMER_ID]
     feats = feats.withColumns({c: F.col(c).cast("double") for c in numeric})
-    imputed = [f"{c}__imputed" for c in numeric]
+    known = observed_columns(feats, numeric)
+    imputed = [f"{c}__imputed" for c in known]
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
+        Imputer(inputCols=known, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),

@@ -115,7 +115,7 @@ def balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
     loans = raw.read_raw(spark, source_dir, raw.LOANS)
     rows = loans.groupBy(*INSTALMENT_KEY).agg(F.min(F.struct("loan_start_date", "balance")).alias("r")).select(
         "loan_id", F.trunc(F.add_months(bronze_date("r.loan_start_date"), F.col("installment_num")), "month")
-        .alias("month"), F.col("r.balance").try_cast("decimal(24,6)").alias("balance"),
+        .alias("month"), F.coalesce(F.col("r.balance").try_cast("decimal(24,6)"), F.lit(0)).alias("balance"),
     ).where(F.col("month").isNotNull())
     held = rows.groupBy("loan_id", "month").agg(F.sum("balance").alias("balance"))
     loan = Window.partitionBy("loan_id").orderBy("month")
@@ -321,7 +321,7 @@ FROM instalments GROUP BY Customer_ID
 
 BALANCE_ROLLFORWARD_SQL = """
 WITH rows AS (
-  SELECT loan_id, installment_num, any_value({started}) AS started, any_value(balance) AS balance
+  SELECT loan_id, installment_num, any_value({started}) AS started, coalesce(any_value(balance), 0) AS balance
   FROM loan_daily GROUP BY ALL
 ), held AS (
   SELECT loan_id, CAST(date_trunc('month', started + to_months(installment_num)) AS DATE) AS month,

@@ -22,7 +22,7 @@ from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT, canonical_id, fi
 from featuremart.plans.bronze import BRONZE_SOURCES, DEFAULT_END, DEFAULT_START, parse_snapshot
 from featuremart.plans.silver import clean_features
 from featuremart.sources import raw
-from featuremart.sources.storage import new_store, table_path
+from featuremart.sources.storage import new_store, stored_table, table_path
 
 SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 
@@ -127,7 +127,7 @@ def rejected_rows_quarantine(spark: SparkSession, source_dir: str, start: str =
     rejected = rejected_rows(spark, source_dir, month_list(start, end))
     path = table_path(store, "quarantine", "rejected_rows")
     rejected.write.mode("overwrite").partitionBy("source_table").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = stored_table(spark, path, rejected.schema)
     return stored.groupBy("source_table", "raw_snapshot_date", "reason").agg(
         F.count(F.lit(1)).alias("rows")
     ).select("source_table", "raw_snapshot_date", "reason", "rows")
@@ -181,7 +181,7 @@ def loan_validation(spark: SparkSession, source_dir: str, store: str | None = No
     violations = loan_rule_violations(raw.read_raw(spark, source_dir, raw.LOANS))
     path = table_path(store, "quarantine", "loan_rule_violations")
     violations.write.mode("overwrite").partitionBy("rule").parquet(path)
-    return spark.read.parquet(path).groupBy("rule").agg(
+    return stored_table(spark, path, violations.schema).groupBy("rule").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("loan_id").alias("loans"),
     )

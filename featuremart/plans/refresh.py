@@ -26,12 +26,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from featuremart.functions.dates import bronze_date, is_month_start, months_filter
 from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT
 from featuremart.plans.portfolio import INSTALMENT_KEY, with_loan_delinquency
-from featuremart.sources.storage import table_path
+from featuremart.sources.storage import stored_table, table_path
 
 ENTRY = ["revision", "withdrawn", SNAPSHOT, CUSTOMER_ID, "balance", "overdue", "past_due"]
 LEDGER_SCHEMA = (
@@ -49,11 +48,7 @@ SUMMARY_SCHEMA = (
 
 def _versions(spark: SparkSession, store: str, name: str, schema: str) -> DataFrame:
     """All versions of a table of the store; empty before the first one."""
-    path = table_path(store, "loan_book", name)
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return stored_table(spark, table_path(store, "loan_book", name), schema)
 
 
 def _entries(changes: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ field is NULL; ``""`` is empty text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # ISO-8601 timestamps with microseconds and a UTC offset, as extracts write them.
 EXTRACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -23,13 +24,24 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "timestampFormat": EXTRACT_TIMESTAMP_FORMAT,
-    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Stands for a quoted empty field while a file is read, which would pass for NULL
+# otherwise; a private character that extracts do not use.
+_EMPTY = "\ue000"
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header-row CSV extract with ``schema``; a malformed row fails the read."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+def read_csv_extract(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+    """Read a header-row CSV extract with ``schema``; a malformed row fails the read.
+
+    Fields that hold line breaks keep a file in one task.  Say that there are
+    none, and Spark splits large files.
+    """
+    rows = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", _EMPTY)
+            .option("multiLine", line_breaks).schema(schema).csv(path))
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts}) if texts else rows
 
 
 def infer_csv_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +50,7 @@ def infer_csv_extract(spark: SparkSession, path: str) -> DataFrame:
     Inference reads identifiers such as ``007`` as numbers; prefer
     :func:`read_csv_extract` with a declared schema.
     """
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "true").csv(path)
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

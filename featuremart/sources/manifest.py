@@ -12,9 +12,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from featuremart.sources.storage import table_path
+from featuremart.sources.storage import stored_table, table_path
 
 MANIFEST_SCHEMA = ("table_name string, snapshot_date date, status string, rows_in bigint, "
                    "rows_written bigint, run_id string, committed_at timestamp")
@@ -53,10 +52,7 @@ def void_from(spark: SparkSession, store: str, table: str, months: list[_dt.date
 
 def read_manifest(spark: SparkSession, store: str) -> DataFrame:
     """Latest record of each finished table-month; empty when nothing is recorded."""
-    try:
-        df = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(store))
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    df = stored_table(spark, manifest_path(store), MANIFEST_SCHEMA)
     return df.groupBy("table_name", "snapshot_date").agg(
         F.max_by(F.struct("status", "rows_in", "rows_written", "run_id", "committed_at"),
                  "committed_at").alias("r")

@@ -14,7 +14,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,3 +51,14 @@ def new_store(spark: SparkSession, label: str = "store") -> str:
 def table_path(store: str, layer: str, name: str) -> str:
     """Path of one layer table inside a store."""
     return os.path.join(store, layer, name) if "://" not in store else f"{store}/{layer}/{name}"
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table as it was written, empty if no row or no file was written yet.
+
+    The schema is given, because files without rows, or none at all, tell none.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

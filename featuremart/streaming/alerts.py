@@ -30,9 +30,14 @@ from featuremart.operators.schema import CUSTOMER_ID, SNAPSHOT
 from featuremart.plans.bronze import parse_snapshot
 from featuremart.plans.silver import silver_loan_frame
 from featuremart.sources import raw
+from featuremart.sources.storage import stored_table
 from featuremart.streaming.ingest import read_landing
 
 ALERT_DPD = 30
+ALERT_LOG_SCHEMA = ("loan_id string, installment_num int, snapshot_date date, dpd int, Customer_ID string, "
+                    "batch_id bigint")
+ARRIVAL_SCHEMA = "snapshot_date date, first_arrival timestamp, batch_id bigint"
+COUNTS_SCHEMA = "snapshot_date date, accepted bigint, dropped bigint, batch_id bigint"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -73,7 +78,7 @@ def dpd_alert_stream(spark: SparkSession, landing_dir: str, output_dir: str, che
 
 def current_alerts(spark: SparkSession, log_path: str) -> DataFrame:
     """Each loan's latest alert from the alert log."""
-    log = spark.read.parquet(log_path)
+    log = stored_table(spark, log_path, ALERT_LOG_SCHEMA)
     latest = log.groupBy("loan_id").agg(
         F.max_by(F.struct(CUSTOMER_ID, SNAPSHOT, "dpd"), "batch_id").alias("a"))
     return latest.select("loan_id", F.col(f"a.{CUSTOMER_ID}").alias(CUSTOMER_ID),
@@ -103,11 +108,7 @@ def clickstream_watermark_counts(spark: SparkSession, landing_dir: str, output_d
         # versions is the latest state, even when a batch wrote no version.
         if batch_id == 0:
             return None
-        try:
-            versions = spark.read.parquet(state_path)
-        except Exception:
-            return None
-        return versions.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return stored_table(spark, state_path, ARRIVAL_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(SNAPSHOT, "ingested_at")
@@ -117,7 +118,7 @@ def clickstream_watermark_counts(spark: SparkSession, landing_dir: str, output_d
             arrivals = prev.unionByName(arrivals).groupBy(SNAPSHOT).agg(
                 F.min("first_arrival").alias("first_arrival"))
         _write_batch(arrivals, state_path, batch_id)
-        state = spark.read.parquet(state_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        state = stored_table(spark, state_path, ARRIVAL_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
         # One threshold per calendar month: a small table joined to the batch.
         thresholds = F.broadcast(late_thresholds(state, delay_days))
         marked = rows.join(thresholds, SNAPSHOT, "left").withColumn(
@@ -137,7 +138,7 @@ def clickstream_watermark_counts(spark: SparkSession, landing_dir: str, output_d
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(counts_path).groupBy(SNAPSHOT).agg(
+    return stored_table(spark, counts_path, COUNTS_SCHEMA).groupBy(SNAPSHOT).agg(
         F.sum("accepted").cast("long").alias("accepted"),
         F.sum("dropped").cast("long").alias("dropped"),
     )

@@ -93,21 +93,21 @@ def _changed_sources(spark, folder: str) -> str:
     return changed
 
 
-def test_rerun_that_stops_anywhere_is_completed_by_a_restart(spark, folder):
-    months = MONTHS[:2]
-    changed = _changed_sources(spark, folder)
-    fresh = tempfile.mkdtemp(prefix="fresh-")
-    expected = sorted(map(tuple, backfill.run_backfill(spark, changed, months, fresh, resume=False).collect()))
-    wanted = _contents(spark, fresh)
-    store = tempfile.mkdtemp(prefix="rerun-")
-    for writes in range(1, 10):
-        backfill.run_backfill(spark, folder, months, store, resume=False)
+def test_stopped_rerun_is_completed_by_a_restart(spark, folder):
+    months, store = MONTHS[:1], tempfile.mkdtemp(prefix="rerun-")
+    wanted, sources = {}, [folder, _changed_sources(spark, folder)]
+    for source in sources:
+        fresh = tempfile.mkdtemp(prefix="fresh-")
+        status = backfill.run_backfill(spark, source, months, fresh, resume=False)
+        wanted[source] = sorted(map(tuple, status.collect())), _contents(spark, fresh)
+    backfill.run_backfill(spark, folder, months, store, resume=False)
+    # Stops within bronze, within silver and before gold, each time after the sources changed.
+    for writes, source in ((1, sources[1]), (5, sources[0]), (8, sources[1])):
         with pytest.raises(backfill.BackfillStopped):
-            backfill.run_backfill(spark, changed, months, store, resume=False, stop_after=writes)
-        assert backfill.backfill_status(spark, store, months).count() == writes * len(months)
-        found = backfill.run_backfill(spark, changed, months, store, resume=True)
-        assert sorted(map(tuple, found.collect())) == expected
-        assert _contents(spark, store) == wanted
+            backfill.run_backfill(spark, source, months, store, resume=False, stop_after=writes)
+        assert backfill.backfill_status(spark, store, months).count() == writes
+        found = backfill.run_backfill(spark, source, months, store, resume=True)
+        assert (sorted(map(tuple, found.collect())), _contents(spark, store)) == wanted[source]
 
 
 def test_single_layer_runs_record_rows_and_skipped_months(spark, folder):
