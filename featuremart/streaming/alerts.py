@@ -40,7 +40,8 @@ ARRIVAL_SCHEMA = "snapshot_date date, first_arrival timestamp, batch_id bigint"
 COUNTS_SCHEMA = "snapshot_date date, accepted bigint, dropped bigint, batch_id bigint"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows under its id, in place of those of an earlier attempt."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -62,7 +63,7 @@ def dpd_alert_stream(spark: SparkSession, landing_dir: str, output_dir: str, che
     log_path = f"{output_dir.rstrip('/')}/alert_log"
 
     def write_alerts(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("loan_id", "first_alert.*"), log_path, batch_id)
+        write_batch(batch.select("loan_id", "first_alert.*"), log_path, batch_id)
 
     query = (
         alert_candidates(read_landing(spark, landing_dir, schema, files_per_batch))
@@ -117,7 +118,7 @@ def clickstream_watermark_counts(spark: SparkSession, landing_dir: str, output_d
         if prev is not None:
             arrivals = prev.unionByName(arrivals).groupBy(SNAPSHOT).agg(
                 F.min("first_arrival").alias("first_arrival"))
-        _write_batch(arrivals, state_path, batch_id)
+        write_batch(arrivals, state_path, batch_id)
         state = stored_table(spark, state_path, ARRIVAL_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
         # One threshold per calendar month: a small table joined to the batch.
         thresholds = F.broadcast(late_thresholds(state, delay_days))
@@ -127,7 +128,7 @@ def clickstream_watermark_counts(spark: SparkSession, landing_dir: str, output_d
             F.count_if(~F.col("__dropped")).alias("accepted"),
             F.count_if(F.col("__dropped")).alias("dropped"),
         )
-        _write_batch(counts, counts_path, batch_id)
+        write_batch(counts, counts_path, batch_id)
 
     stream = parse_snapshot(read_landing(spark, landing_dir, schema, files_per_batch), raw.CLICKSTREAM)
     query = (
