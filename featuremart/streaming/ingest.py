@@ -32,7 +32,8 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, file
     )
 
 
-def _run_to_end(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def run_to_end(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Append what a stream yields for all files that have landed, exactly once."""
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -59,7 +60,7 @@ def clickstream_stream_ingest(spark: SparkSession, landing_dir: str, output_dir:
                               schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Ingest every clickstream file that has landed; return the silver table written so far."""
     stream = clickstream_silver_stream(read_landing(spark, landing_dir, schema, files_per_batch))
-    _run_to_end(stream, output_dir, checkpoint_dir)
+    run_to_end(stream, output_dir, checkpoint_dir)
     return spark.read.parquet(output_dir).select(*stream.columns)
 
 
@@ -67,5 +68,5 @@ def loan_stream_ingest(spark: SparkSession, landing_dir: str, output_dir: str, c
                        schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Ingest every loan file that has landed; return the silver loan table written so far."""
     stream = loan_silver_stream(read_landing(spark, landing_dir, schema, files_per_batch))
-    _run_to_end(stream, output_dir, checkpoint_dir)
+    run_to_end(stream, output_dir, checkpoint_dir)
     return spark.read.parquet(output_dir).select(*stream.columns)

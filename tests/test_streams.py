@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featuremart.sources import raw
-from featuremart.streaming import silence
+from featuremart.streaming import activity, silence
 from tests.helpers import assert_same_rows, duck
 
 
@@ -42,6 +42,18 @@ def test_silence_is_noticed_once_across_a_restart(spark, sf_small, deliveries):
     assert early and early < {(r.loan_id, r.installment_num) for r in found.collect()}
 
 
+def test_arrears_meet_activity_whichever_comes_first(spark, sf_small, deliveries):
+    schemas = [raw.read_raw(spark, sf_small, s).schema for s in (raw.LOANS, raw.CLICKSTREAM)]
+    out = tempfile.mkdtemp(prefix="pairs-")
+    run = lambda loans, clicks: activity.click_to_arrears_stream(
+        spark, loans, clicks, os.path.join(out, "table"), os.path.join(out, "checkpoint"), *schemas)
+    # The later loans land first and the earlier clicks last.
+    run(deliveries(raw.LOANS, later=True), deliveries(raw.CLICKSTREAM, later=True))
+    found = run(deliveries(raw.LOANS, later=False), deliveries(raw.CLICKSTREAM, later=False))
+    assert_same_rows(found, duck(sf_small).execute(activity.CLICK_TO_ARREARS_SQL).fetchall())
+    assert found.where("active_month is null").count() > 0
+
+
 def test_months_keep_their_day_or_the_last_one():
     start = dt.date(2023, 10, 31)
     assert [silence.month_after(start, n) for n in (0, 1, 2, 4, 16)] == [
