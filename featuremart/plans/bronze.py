@@ -78,9 +78,10 @@ def bronze_path(store: str, source: str) -> str:
 
 
 def _run(spark, source_dir, source, start, end, store):
-    store, months = store or new_store(spark, "bronze"), month_list(start, end)
-    table = BRONZE_SOURCES[source].table
-    manifest.void_from(spark, store, table, months)
+    months, table = month_list(start, end), BRONZE_SOURCES[source].table
+    if store:
+        manifest.void_from(spark, store, table, months)
+    store = store or new_store(spark, "bronze")
     read, counts = build_bronze(spark, source_dir, source, months, store)
     manifest.record(spark, store, [(table, m, manifest.WRITTEN, read, counts[m]) for m in months])
     return read_snapshots(spark, bronze_path(store, source), months,

@@ -164,9 +164,10 @@ def gold_feature_store(spark: SparkSession, source_dir: str, start: str = DEFAUL
     The store's manifest tells which months were written and which were skipped
     for want of labels.
     """
-    store = store or new_store(spark, "gold")
     months = month_list(start, end)
-    manifest.void_from(spark, store, GOLD_TABLE, months)
+    if store:
+        manifest.void_from(spark, store, GOLD_TABLE, months)
+    store = store or new_store(spark, "gold")
     labels = raw.read_raw(spark, source_dir, raw.LABELS)
     table, counts, built = build_gold(spark, labels, silver_in_plan(spark, source_dir, months), months, store)
     manifest.record(spark, store, gold_records(coverage_frame(spark, labels, months).collect(), counts, built))

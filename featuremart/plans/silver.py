@@ -131,9 +131,10 @@ def build_silver(spark: SparkSession, bronze_df: DataFrame, source: str, months:
 
 
 def _run(spark, source_dir, source, start, end, store):
-    store, months = store or new_store(spark, "silver"), month_list(start, end)
-    name = SILVER_TABLES[source]
-    manifest.void_from(spark, store, name, months)
+    months, name = month_list(start, end), SILVER_TABLES[source]
+    if store:
+        manifest.void_from(spark, store, name, months)
+    store = store or new_store(spark, "silver")
     extract = canonical_date_column(raw.read_raw(spark, source_dir, source))
     read = Observation(f"silver_{source}_{uuid.uuid4().hex}")
     bronze = bronze_frame(extract, source, months)
