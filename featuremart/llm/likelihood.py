@@ -1,167 +1,321 @@
-"""Masked pseudo-likelihood of documents under a small bidirectional network.
-
-Text is read as 32 kinds of characters.  For every character the network sees
-the two before and the two after it, and predicts the hidden one: one hidden
-layer over both sides, trained in numpy.  A document's score is the sum of the
-log-probabilities of all its characters.
-
-The network learns from the whole corpus.  Its loss depends only on how often
-each window of five kinds occurs, so every task counts its windows, Spark adds
-the counts up, and training runs over the counted windows: in each round all
-partitions continue from the shared parameters, and their results are averaged.
-Since there are 32^5 windows at most, the trained network is written out as a
-table, and scoring is one lookup per character.
-
-Edge cases: a NULL or empty text has no characters and log-likelihood 0; an
-empty corpus gives an untrained, nearly uniform network; repeated rows count as
-often as they occur.
+"""Masked pseudo-likelihood of documents under a bidirectional window network.
+
+Text is read as words and marks in lower case; the rarer words are spelled as
+pieces of eight letters, whose hashes share some of the vocabulary.  The network
+hides one token at a time and predicts it from the three tokens before and the
+three after it.  A document's score is the sum of the log-probabilities of all
+its tokens, so every token is judged from both sides.
+
+The network embeds the neighbours, passes them through one hidden layer and
+predicts first the class of the hidden token, then the token within its class.
+Classes hold tokens of similar frequency.  The two steps make exact
+probabilities over the whole vocabulary as cheap as two small ones.
+
+Training reads every window of the corpus once.  Documents are divided over the
+``SHARES`` of a few rounds by a hash of their text.  In each round every
+partition continues from the shared parameters over its own documents, in numpy,
+and Spark averages the results, weighted by tokens, in groups of bounded size.
+The parameters have the same size for any corpus.
+
+Edge cases: a NULL or empty text has no tokens and log-likelihood 0; a text
+without any white space is spelled in pieces; an empty corpus leaves the network
+untrained; repeated rows are learned and scored as often as they occur.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuremart.llm import arrow_text as at
 from featuremart.llm.tables import saved
 
-KINDS = 32
-_OTHER_LETTER, _DIGIT, _SPACE, _STOP, _SYMBOL, _EDGE = range(26, 32)
-HIDDEN = 32
-ROUNDS = 6
-_STEPS, _BATCH = 150, 1024
-#: First and last parameter of each part: four input positions, hidden bias, output, output bias.
-_PARTS = np.cumsum([0, 4 * KINDS * HIDDEN, HIDDEN, HIDDEN * KINDS, KINDS])
-
-
-@lru_cache(maxsize=1)
-def _kind_of() -> np.ndarray:
-    """Kind of each code point: base letter a to z, other letter, digit, space, stop or symbol."""
-    out = np.full(0x110000, _SYMBOL, dtype=np.uint8)
-    for point in range(0x110000):
-        c = chr(point)
-        if c.isalpha():
-            base = unicodedata.normalize("NFKD", c)[0].lower()
-            out[point] = ord(base) - 97 if "a" <= base <= "z" else _OTHER_LETTER
-        elif c.isnumeric():
-            out[point] = _DIGIT
-        elif c.isspace():
-            out[point] = _SPACE
-        elif c in ".,;:!?'\"()-":
-            out[point] = _STOP
+CLASSES, MEMBERS = 32, 64
+VOCABULARY = CLASSES * MEMBERS
+#: Part of the vocabulary that the pieces of rarer words share.
+PIECES = 8 * MEMBERS
+_EDGE = VOCABULARY
+SIDE = 3
+#: Places of the neighbours in a window.
+_NEAR = [k for k in range(2 * SIDE + 1) if k != SIDE]
+EMBEDDING, HIDDEN = 16, 32
+#: Sixteenths of the corpus that each round learns from; early rounds are short, as they change most.
+SHARES = (1, 3, 12)
+_BATCH, _RATE = 4096, 0.2
+#: Longer words are always spelled, which bounds the size of the vocabulary.
+_LONGEST = 40
+_REMEMBERED = 300_000
+_GROUP = 64
+_SHAPES = {
+    "embedding": (VOCABULARY + 1, EMBEDDING),
+    "window": (len(_NEAR), EMBEDDING, HIDDEN),
+    "hidden": (HIDDEN,),
+    "classes": (HIDDEN, CLASSES),
+    "class_bias": (CLASSES,),
+    "members": (CLASSES, HIDDEN, MEMBERS),
+    "member_bias": (CLASSES, MEMBERS),
+}
+
+_tokens = re.compile(r"\w+|[^\w\s]").findall
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Frequent tokens, most frequent first, and the network's parameters by name."""
+
+    frequent: list[str]
+    weights: dict[str, np.ndarray]
+
+
+class Reader:
+    """Turns texts into token numbers; each distinct word is looked up once."""
+
+    def __init__(self, frequent: list[str]):
+        self.frequent = {token: k for k, token in enumerate(frequent)}
+        self.known: dict[str, list[int]] = {}
+
+    def _spelled(self, word: str) -> list[int]:
+        out = []
+        for token in _tokens(word.lower()):
+            number = self.frequent.get(token)
+            if number is not None:
+                out.append(number)
+            else:
+                out += [VOCABULARY - 1 - zlib.crc32(token[i : i + 8].encode()) % PIECES for i in range(0, len(token), 8)]
+        return out
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts in a row, and the n + 1 offsets of the texts."""
+        words, ends = at.words(texts)
+        coded = words.dictionary_encode()
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        own = []
+        for word in coded.dictionary.to_pylist():
+            found = self.known.get(word)
+            if found is None:
+                found = self._spelled(word)
+                if len(word) <= _LONGEST:
+                    self.known[word] = found
+            own.append(found)
+        size = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
+        flat = np.fromiter((t for tokens in own for t in tokens), dtype=np.int32, count=int(size.sum()))
+        first, codes = np.cumsum(size) - size, np.asarray(coded.indices)
+        count = size[codes]
+        offsets = np.concatenate([[0], np.cumsum(count)])
+        place = np.repeat(first[codes] - offsets[:-1], count) + np.arange(offsets[-1])
+        return flat[place], offsets[ends]
+
+
+def _padded(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with the edge around and between texts, and the place of each token there."""
+    padded = np.full(len(tokens) + SIDE * len(offsets), _EDGE, dtype=np.int32)
+    place = np.arange(len(tokens)) + SIDE * (at.rows_of(offsets) + 1)
+    padded[place] = tokens
+    return padded, place
+
+
+def _stretches(padded: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Stretches of ``size`` tokens to predict, each with its neighbours on both sides."""
+    for k in range(0, len(padded) - 2 * SIDE, size):
+        yield padded[k : k + size + 2 * SIDE]
+
+
+def _exponentials(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of the outputs, which are cut at 60 to stay finite, and their sum in each row."""
+    out = hidden @ weights
+    out += bias
+    np.minimum(out, 60, out=out)
+    np.exp(out, out=out)
+    return out, out @ np.ones(out.shape[1], dtype=out.dtype)
+
+
+def _by_class(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Order of the targets by class without the edges, and (class, start, end) of each class in it."""
+    group = (target // MEMBERS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(group, minlength=CLASSES + 1)[:CLASSES]).tolist()
+    order = np.argsort(group, kind="stable")[: ends[-1]]
+    return order, [(c, a, b) for c, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+
+
+def _hidden(weights: dict[str, np.ndarray], stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Embedded tokens of a stretch, and the hidden layer for each token to predict."""
+    seen, n = weights["embedding"][stretch], len(stretch) - 2 * SIDE
+    total = seen[:n] @ weights["window"][0]
+    for k, w in zip(_NEAR[1:], weights["window"][1:]):
+        total += seen[k : k + n] @ w
+    total += weights["hidden"]
+    return seen, np.tanh(total, out=total)
+
+
+def log_probabilities(weights: dict[str, np.ndarray], stretch: np.ndarray) -> np.ndarray:
+    """Log-probability of each token of a stretch between its neighbours; 0 for edges."""
+    target = stretch[SIDE:-SIDE]
+    order, groups = _by_class(target)
+    hidden, target = _hidden(weights, stretch)[1][order], target[order]
+    rows, member = np.arange(len(target)), target % MEMBERS
+    own, total = _exponentials(hidden, weights["classes"], weights["class_bias"])
+    found = own[rows, target // MEMBERS] / total
+    for c, a, b in groups:
+        own, total = _exponentials(hidden[a:b], weights["members"][c], weights["member_bias"][c])
+        found[a:b] *= own[rows[: b - a], member[a:b]] / total
+    out = np.zeros(len(stretch) - 2 * SIDE, dtype=np.float32)
+    out[order] = np.log(np.maximum(found, np.finfo(np.float32).tiny))
     return out
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code of the window around every character, and the n + 1 offsets of the texts.
-
-    A code has five bits for each of its characters, the first one highest;
-    beyond the ends of a text lies the edge.
-    """
-    body, ends = at.raw_bytes(texts)
-    offsets = np.concatenate([[0], np.cumsum(at.sums(body & 0xC0 != 0x80, ends))])
-    kinds = _kind_of()[np.frombuffer(body.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)]
-    row = at.rows_of(offsets)
-    padded = np.full(len(kinds) + 2 * len(texts) + 2, _EDGE, dtype=np.uint32)
-    place = np.arange(len(kinds)) + 2 * row + 2
-    padded[place] = kinds
-    code = np.zeros(len(kinds), dtype=np.uint32)
-    for k in range(-2, 3):
-        code = code << np.uint32(5) | padded[place + k]
-    return code, offsets
-
-
-def _forward(weights: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities for contexts of four kinds each."""
-    w, bias, out, out_bias = (weights[a:b] for a, b in zip(_PARTS, _PARTS[1:]))
-    w = w.reshape(4, KINDS, HIDDEN)
-    hidden = np.tanh(sum(w[k][context[:, k]] for k in range(4)) + bias)
-    logits = hidden @ out.reshape(HIDDEN, KINDS) + out_bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def _split(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The four outer kinds of each window, and the hidden one."""
-    part = lambda k: (code >> np.uint32(5 * k) & np.uint32(31)).astype(np.int64)
-    return np.stack([part(4), part(3), part(1), part(0)], axis=1), part(2)
-
-
-def _trained(weights: np.ndarray, code: np.ndarray, count: np.ndarray, number: int) -> np.ndarray:
-    """Parameters after some steps of Adam of round ``number``, on windows drawn by how often they occur."""
-    rng = np.random.default_rng(number)
-    weights, mean, square = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    chance = np.cumsum(count / count.sum())
-    for step in range(1, _STEPS + 1):
-        context, target = _split(code[np.minimum(np.searchsorted(chance, rng.random(_BATCH)), len(code) - 1)])
-        hidden, logp = _forward(weights, context)
-        error = np.exp(logp)
-        error[np.arange(_BATCH), target] -= 1
-        error /= _BATCH
-        back = error @ weights[_PARTS[2] : _PARTS[3]].reshape(HIDDEN, KINDS).T * (1 - hidden**2)
-        first = np.zeros((4, KINDS, HIDDEN))
-        for k in range(4):
-            np.add.at(first[k], context[:, k], back)
-        slope = np.concatenate([first.ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        weights -= 0.01 / number * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return weights
+def slopes(weights: dict[str, np.ndarray], stretch: np.ndarray) -> dict[str, np.ndarray]:
+    """Slope of the stretch's negative log-probability in each parameter."""
+    out = {name: np.zeros_like(weights[name]) for name in ("members", "member_bias", "window")}
+    target = stretch[SIDE:-SIDE]
+    order, groups = _by_class(target)
+    seen, every = _hidden(weights, stretch)
+    hidden, target = every[order], target[order]
+    rows, member = np.arange(len(target)), target % MEMBERS
+    error, total = _exponentials(hidden, weights["classes"], weights["class_bias"])
+    error /= total[:, None]
+    error[rows, target // MEMBERS] -= 1
+    own_back = error @ weights["classes"].T
+    for c, a, b in groups:
+        own, total = _exponentials(hidden[a:b], weights["members"][c], weights["member_bias"][c])
+        own /= total[:, None]
+        own[rows[: b - a], member[a:b]] -= 1
+        np.matmul(hidden[a:b].T, own, out=out["members"][c])
+        out["member_bias"][c] = own.sum(axis=0)
+        own_back[a:b] += own @ weights["members"][c].T
+    back = np.zeros_like(every)
+    back[order] = own_back * (1 - hidden * hidden)
+    seen_back, n = np.zeros_like(seen), len(every)
+    for k, w, slope in zip(_NEAR, weights["window"], out["window"]):
+        np.matmul(seen[k : k + n].T, back, out=slope)
+        seen_back[k : k + n] += back @ w.T
+    by_token = [np.bincount(stretch, weights=column, minlength=VOCABULARY + 1) for column in seen_back.T]
+    return out | {
+        "embedding": np.stack(by_token, axis=1).astype(np.float32),
+        "hidden": back.sum(axis=0),
+        "classes": hidden.T @ error,
+        "class_bias": error.sum(axis=0),
+    }
+
+
+class Learner:
+    """Adagrad over windows, from shared parameters that stay as they are."""
+
+    def __init__(self, weights: dict[str, np.ndarray], seed: int):
+        self.weights = {name: w.copy() for name, w in weights.items()}
+        self.squares = {name: np.full_like(w, 1.0) for name, w in weights.items()}
+        self.random = np.random.default_rng(seed)
+        self.tokens = 0
+
+    def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
+        """One pass over all windows of some texts, a stretch at a time in random order."""
+        stretches = list(_stretches(_padded(tokens, offsets)[0], _BATCH))
+        for k in self.random.permutation(len(stretches)):
+            for name, slope in slopes(self.weights, stretches[k]).items():
+                self.squares[name] += slope * slope
+                slope /= np.sqrt(self.squares[name])
+                slope *= _RATE
+                self.weights[name] -= slope
+        self.tokens += len(tokens)
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """Parameters learned from the windows of all documents."""
+def _frequent(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The most frequent tokens of the corpus and the expected count of every number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.steps(batches, "text"):
-            code, n = np.unique(windows(at.text_column(batch, "text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int32)), pa.array(n)], names=["code", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    counted = saved(counted, "windows")
-    weights = np.random.default_rng(0).normal(0, 0.1, _PARTS[-1])
-    for number in range(1, ROUNDS + 1):
-
-        def learn(batches: Iterator[pa.RecordBatch], weights=weights, number=number) -> Iterator[pa.RecordBatch]:
-            own = [(np.asarray(b.column("code")), np.asarray(b.column("n"))) for b in batches if b.num_rows]
-            if own:  # a part of at most 32^5 windows
-                code, n = (np.concatenate(x) for x in zip(*own))
-                order = np.argsort(code)
-                found = _trained(weights, code[order].astype(np.uint32), n[order], number)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found * n.sum()), pa.array(np.full(len(found), float(n.sum())))], names=["place", "value", "n"])
-
-        rows = counted.mapInArrow(learn, "place long, value double, n double").groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).collect()  # a row for each parameter
-        for r in rows:
-            weights[r.place] = r.value
+            found: Counter[str] = Counter()
+            for pair in pc.value_counts(at.words(at.text_column(batch, "text"))[0]).to_pylist():
+                for token in _tokens(pair["values"].lower()):
+                    found[token if len(token) <= _LONGEST else ""] += pair["counts"]
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["token", "n"])
+
+    counted = saved(docs.select("text").mapInArrow(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n")), "tokens")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    top = counted.where("token <> ''").orderBy(F.desc("n"), "token").limit(VOCABULARY - PIECES).collect()
+    known = np.array([r.n for r in top], dtype=np.float64)
+    rest = np.full(VOCABULARY - len(top), 0.0)
+    rest[-PIECES:] = (total - known.sum()) / PIECES
+    return [r.token for r in top], np.concatenate([known, rest]) + 0.1
+
+
+def _start(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Small random parameters; the biases state how frequent each token is."""
+    random = np.random.default_rng(0)
+    weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
+    grid = counts.reshape(CLASSES, MEMBERS)
+    weights["class_bias"] = np.log(grid.sum(axis=1) / grid.sum()).astype(np.float32)
+    weights["member_bias"] = np.log(grid / grid.sum(axis=1, keepdims=True)).astype(np.float32)
+    weights["members"] *= 0.1
+    weights["classes"] *= 0.1
     return weights
 
 
-@lru_cache(maxsize=1)
-def _table(parameters: bytes) -> np.ndarray:
-    """Log-probability of the middle of each window, by the window's code."""
-    weights = np.frombuffer(parameters)
-    out = np.empty((KINDS * KINDS, KINDS, KINDS * KINDS), dtype=np.float16)
-    right = np.stack(np.divmod(np.arange(KINDS * KINDS), KINDS), axis=1)
-    for left in range(KINDS * KINDS):
-        context = np.concatenate([np.broadcast_to(divmod(left, KINDS), right.shape), right], axis=1)
-        out[left] = _forward(weights, context)[1].T
-    return out.ravel()
+def _averaged(learned: DataFrame, learners: int) -> dict[str, np.ndarray]:
+    """Mean of the learners' parameters by tokens read; no task adds up more than 64 of them."""
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(v, dtype=np.float32) * np.float64(n) for v, n in zip(parts["value"], parts["n"]))
+        n = parts["n"].sum()
+        return pd.DataFrame({"name": parts["name"][:1], "learner": parts["learner"][:1] // _GROUP, "n": [n], "value": [(total / n).astype(np.float32).tobytes()]})
+
+    while True:
+        group = F.floor(F.col("learner") / _GROUP)
+        learned = learned.groupBy("name", group).applyInPandas(lambda key, parts: add(parts.sort_values("learner", ignore_index=True)), learned.schema)
+        learners = -(-learners // _GROUP)
+        if learners <= 1:
+            return {r.name: np.frombuffer(r.value, dtype=np.float32).reshape(_SHAPES[r.name]) for r in learned.collect()}  # one row for each name
+
+
+def train(docs: DataFrame) -> LanguageModel:
+    """Model learned from all windows of all documents."""
+    frequent, counts = _frequent(docs)
+    weights = _start(counts)
+    context = docs.sparkSession.sparkContext
+    part = F.pmod(F.xxhash64("text"), F.lit(sum(SHARES)))
+    for number, share in enumerate(SHARES):
+        shared, first = context.broadcast((frequent, weights)), sum(SHARES[:number])
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
+            lane = TaskContext.get().partitionId()
+            reader, learner = Reader(shared.value[0]), Learner(shared.value[1], seed=lane * len(SHARES) + number)
+            for batch in at.steps(batches, "text"):
+                learner.learn(*reader.read(at.text_column(batch, "text")))
+            if learner.tokens:
+                names = list(_SHAPES)
+                values = pa.array([learner.weights[name].tobytes() for name in names], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([lane] * len(names), pa.int64()), pa.array([float(learner.tokens)] * len(names)), values], names=["name", "learner", "n", "value"])
+
+        own = docs.select("text").where(part.between(first, first + share - 1))
+        learned = saved(own.mapInArrow(learn, "name string, learner long, n double, value binary"), "learned")
+        learners = (learned.agg(F.max("learner")).first()[0] or 0) + 1
+        weights = weights | _averaged(learned, learners)
+    return LanguageModel(frequent, weights)
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: doc_id, n_tokens, log_likelihood and its mean per token (NULL for none)."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights.tobytes())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(shared.value.frequent)
         for batch in at.steps(batches, "text"):
-            code, offsets = windows(at.text_column(batch, "text"))
-            total, n = at.sums(_table(shared.value)[code].astype(np.float64), offsets), np.diff(offsets)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total)], names=["doc_id", "n_tokens", "log_likelihood"])
+            tokens, offsets = reader.read(at.text_column(batch, "text"))
+            padded, place = _padded(tokens, offsets)
+            found = [log_probabilities(shared.value.weights, s) for s in _stretches(padded, 4 * _BATCH)]
+            found = np.concatenate(found)[place - SIDE].astype(np.float64) if found else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(at.sums(found, offsets))], names=["doc_id", "n_tokens", "log_likelihood"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, log_likelihood double")

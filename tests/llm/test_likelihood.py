@@ -1,38 +1,97 @@
-"""The network learns real text, and its table equals a direct evaluation."""
+"""Scores against a plain recomputation, slopes against differences, and word order against shuffled text."""
 
 from __future__ import annotations
 
+import math
 import random
+import zlib
 
 import numpy as np
-import pyarrow as pa
+import pytest
 
 from featuremart.llm import likelihood
 
 
-def test_table_matches_network():
-    weights = np.random.default_rng(3).normal(0, 0.5, likelihood._PARTS[-1])
-    code, offsets = likelihood.windows(pa.array(["Añb 7!", "", "x"]))
-    assert offsets.tolist() == [0, 6, 6, 7]
-    context, target = likelihood._split(code)
-    edge = likelihood._EDGE
-    assert context[0].tolist() == [edge, edge, 13, 1] and target[0] == 0 and context[-1].tolist() == [edge] * 4
-    logp = likelihood._forward(weights, context)[1]
-    assert np.allclose(np.exp(logp).sum(axis=1), 1)
-    assert np.allclose(likelihood._table(weights.tobytes())[code], logp[np.arange(7), target], atol=0.01)
+@pytest.fixture(scope="module")
+def trained(make_docs):
+    """A model of sentences whose words follow each other in a fixed order, and some of the sentences."""
+    rng = random.Random(8)
+    words = [f"w{chr(97 + k)}" for k in range(20)]
 
+    def text():
+        k = rng.randrange(20)
+        return " ".join(words[(k := (k + rng.choice([1, 2])) % 20)] for _ in range(100)) + "."
 
-def test_real_text_scores_above_shuffled_text(make_docs):
-    rng = random.Random(8)
-    text = lambda: " ".join(rng.choice(["there", "mountain", "river", "under", "stone", "water"]) for _ in range(60))
-    real = [(i, text()) for i in range(150)]
-    mixed = [(1000 + i, "".join(rng.sample(t, len(t)))) for i, t in real[:40]]
-    weights = likelihood.train(make_docs(real[40:]))
-    odd = [(2000, None), (2001, ""), (2002, "river " * 30_000)]
-    found = {r.doc_id: r for r in likelihood.score(make_docs(real[:40] + mixed + odd), weights).collect()}
-    assert min(found[i].mean_log_likelihood for i in range(40)) > max(found[1000 + i].mean_log_likelihood for i in range(40))
-    assert min(found[i].mean_log_likelihood for i in range(40)) > -1.2  # evenly spread kinds would give -3.5
-    assert found[2000].n_tokens == found[2001].log_likelihood == 0 and found[2000].mean_log_likelihood is None
+    rows = [(i, text()) for i in range(4000)]
+    return likelihood.train(make_docs(rows)), rows[:100]
+
+
+def by_hand(text: str, model: likelihood.LanguageModel) -> tuple[int, float]:
+    """Number of tokens and log-likelihood, one token and one probability at a time."""
+    tokens = []
+    for token in likelihood._tokens(text.lower()):
+        if token in model.frequent:
+            tokens.append(model.frequent.index(token))
+        else:
+            tokens += [likelihood.VOCABULARY - 1 - zlib.crc32(token[i : i + 8].encode()) % likelihood.PIECES for i in range(0, len(token), 8)]
+    w, total = model.weights, 0.0
+    share = lambda logits, k: math.exp(logits[k]) / sum(map(math.exp, logits))
+    for i, token in enumerate(tokens):
+        hidden = w["hidden"].astype(float)
+        near = [j for j in range(i - likelihood.SIDE, i + likelihood.SIDE + 1) if j != i]
+        for part, j in zip(w["window"], near):
+            hidden = hidden + w["embedding"][tokens[j] if 0 <= j < len(tokens) else likelihood.VOCABULARY] @ part
+        hidden = np.tanh(hidden)
+        group, member = divmod(token, likelihood.MEMBERS)
+        total += math.log(share(hidden @ w["classes"] + w["class_bias"], group))
+        total += math.log(share(hidden @ w["members"][group] + w["member_bias"][group], member))
+    return len(tokens), total
+
+
+def test_scores_match_plain_recomputation(make_docs, trained):
+    model, known = trained
+    texts = [known[0][1], "Wa, wb!  Émigrés\tincomprehensibilities\n", "wa", None, "", " \n", "x" * 100_000, "wa wb " * 30_000, "wa"]
+    docs = make_docs(list(enumerate(texts))).withColumnRenamed("lang", "n_tokens").withColumnRenamed("source", "log_likelihood")
+    found = {r.doc_id: r for r in likelihood.score(docs, model).collect()}
+    for i in (0, 1, 2, 8):
+        n, total = by_hand(texts[i], model)
+        assert found[i].n_tokens == n and found[i].log_likelihood == pytest.approx(total, abs=1e-3 * n)
+    assert all(found[i].n_tokens == found[i].log_likelihood == 0 and found[i].mean_log_likelihood is None for i in (3, 4, 5))
+    assert found[6].n_tokens == 12_500 and found[7].n_tokens == 60_000 and len(found) == len(texts)
+
+
+def test_slopes_match_differences():
+    rng = np.random.default_rng(3)
+    weights = {name: rng.normal(0, 0.3, shape) for name, shape in likelihood._SHAPES.items()}
+    edge = [likelihood.VOCABULARY] * likelihood.SIDE
+    stretch = np.array([*edge, 5, 70, 5, 900, *edge, 70, 6, *edge])
+    found = likelihood.slopes(weights, stretch)
+    places = {"embedding": (70, 2), "window": (1, 3, 4), "hidden": (7,), "classes": (3, 1), "class_bias": (0,), "members": (1, 5, 6), "member_bias": (0, 5)}
+    for name, place in places.items():
+        values = []
+        for step in (1e-2, -1e-2):
+            moved = weights | {name: weights[name].copy()}
+            moved[name][place] += step
+            values.append(likelihood.log_probabilities(moved, stretch).sum(dtype=float))
+        assert found[name][place] == pytest.approx((values[1] - values[0]) / 2e-2, abs=2e-3), name
+
+
+def test_text_scores_above_its_shuffled_words(make_docs, trained):
+    model, known = trained
+    rng = random.Random(9)
+    shuffled = [(1000 + i, " ".join(rng.sample(t.split(), len(t.split())))) for i, t in known]
+    found = {r.doc_id: r.mean_log_likelihood for r in likelihood.score(make_docs(known + shuffled), model).collect()}
+    assert sum(found[i] > found[1000 + i] for i, _ in known) >= 95
+    assert sum(found[i] for i, _ in known) / len(known) > -2.6  # by frequency alone a token would have -3.0
+
+
+def test_averages_weigh_learners_by_tokens(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "_SHAPES", {"a": (2,), "b": (1,)})
+    value = lambda *x: np.array(x, dtype=np.float32).tobytes()
+    rows = [(name, k, float(k % 3 + 1), value(*[k] * size)) for k in range(150) for name, size in (("a", 2), ("b", 1))]
+    found = likelihood._averaged(spark.createDataFrame(rows, "name string, learner long, n double, value binary"), 150)
+    want = np.average(range(150), weights=[k % 3 + 1 for k in range(150)])
+    assert np.allclose(found["a"], [want] * 2) and np.allclose(found["b"], want)
 
 
 def test_empty_table(make_docs):
