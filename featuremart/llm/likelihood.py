@@ -230,15 +230,21 @@ class Learner:
         self.tokens += len(tokens)
 
 
+def _one_thread_a_task(docs: DataFrame) -> None:
+    """Keep numpy's matrix products in the one core that a task has; more threads only wait for each other."""
+    docs.sparkSession.sparkContext.environment.setdefault("OPENBLAS_NUM_THREADS", "1")
+
+
 def _frequent(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The most frequent tokens of the corpus and the expected count of every number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.steps(batches, "text"):
             found: Counter[str] = Counter()
-            for pair in pc.value_counts(at.words(at.text_column(batch, "text"))[0]).to_pylist():
-                for token in _tokens(pair["values"].lower()):
-                    found[token if len(token) <= _LONGEST else ""] += pair["counts"]
+            words, counts = pc.value_counts(at.words(at.text_column(batch, "text"))[0]).flatten()
+            for word, n in zip(words.to_pylist(), counts.to_pylist()):
+                for token in _tokens(word.lower()):
+                    found[token if len(token) <= _LONGEST else ""] += n
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["token", "n"])
 
     counted = saved(docs.select("text").mapInArrow(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n")), "tokens")
@@ -280,6 +286,7 @@ def _averaged(learned: DataFrame, learners: int) -> dict[str, np.ndarray]:
 
 def train(docs: DataFrame) -> LanguageModel:
     """Model learned from all windows of all documents."""
+    _one_thread_a_task(docs)
     frequent, counts = _frequent(docs)
     weights = _start(counts)
     context = docs.sparkSession.sparkContext
@@ -306,6 +313,7 @@ def train(docs: DataFrame) -> LanguageModel:
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: doc_id, n_tokens, log_likelihood and its mean per token (NULL for none)."""
+    _one_thread_a_task(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
