@@ -9,6 +9,10 @@ from the queues' lengths.  So all partitions pack at the same time, and the
 deficits are nevertheless carried exactly across windows and partitions.  All
 windows but the last are full.
 
+Queues of equal weight and length differ only in their turn, so the schedule
+keeps one entry for all of them.  Weights are whole numbers with a fixed sum, and
+lengths add up to the corpus: it stays small however many sources there are.
+
 Token ids are written once, each document with its place in its queue; the only
 shuffle is over one count for each task and source.
 
@@ -41,8 +45,6 @@ END_TOKEN = 1
 _REMEMBERED = 300_000
 #: Texts or ids that a task works on at once; small, since words and ids are objects of their own.
 _STEP_BYTES = 4 << 20
-#: Sources beyond this number share queues.
-MAX_QUEUES = 1024
 _WEIGHTS = 1 << 20
 #: Marks that may close a word; not ">", which also closes a tokenizer's control tokens.
 _MARKS = string.punctuation.replace(">", "")
@@ -148,33 +150,61 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
             columns = [batch.column("doc_id"), batch.column("queue"), pa.array(np.full(len(size), lane)), pa.array(before, pa.int64()), pa.array(size), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "queue", "lane", "before", "doc_tokens", "ids"])
 
-    source = F.coalesce("source", F.lit(""))
-    if docs.select("source").distinct().count() > MAX_QUEUES:
-        source = F.pmod(F.xxhash64(source), F.lit(MAX_QUEUES)).cast("string")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", source.alias("queue")).mapInArrow(run, f"doc_id {kind}, queue string, lane long, before long, doc_tokens long, ids binary")
+    return docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("queue")).mapInArrow(run, f"doc_id {kind}, queue string, lane long, before long, doc_tokens long, ids binary")
+
+
+def queues(starts: DataFrame, shares: dict[str, float] | None) -> DataFrame:
+    """Length, weight and turn of every queue; the turn counts queues of equal weight and length."""
+    totals = starts.groupBy("queue").agg(F.sum("n").alias("total"))
+    if shares:
+        named = starts.sparkSession.createDataFrame([(q, float(x)) for q, x in shares.items()], "queue string, wanted double")
+        totals = totals.join(F.broadcast(named), "queue", "left").fillna(0.0, ["wanted"])
+    else:
+        totals = totals.withColumn("wanted", F.col("total").cast("double"))
+    every = totals.agg(F.greatest(F.sum("wanted"), F.lit(1e-300)).alias("every"))
+    weight = F.greatest(F.lit(1), F.rint(F.col("wanted") / F.col("every") * _WEIGHTS).cast("long"))
+    turn = F.row_number().over(Window.partitionBy("weight", "total").orderBy("queue")) - 1
+    return totals.crossJoin(F.broadcast(every)).withColumn("weight", weight).select("queue", "total", "weight", turn.cast("long").alias("turn"))
 
 
 class Schedule:
-    """Where each chunk of each queue lies among all packed tokens."""
+    """Where each chunk of each queue lies among all packed tokens.
+
+    ``kinds`` has weight, length and number of the queues that are alike in both.
+    """
 
-    def __init__(self, tokens: dict[str, int], shares: dict[str, float] | None, chunk: int):
-        self.queues = {q: k for k, q in enumerate(sorted(tokens))}
-        self.tokens = np.array([tokens[q] for q in self.queues], dtype=np.int64)
-        wanted = np.array([(shares or tokens).get(q, 0) for q in self.queues], dtype=np.float64)
-        self.weights = np.maximum(1, np.rint(wanted / max(wanted.sum(), 1e-300) * _WEIGHTS)).astype(np.int64)
+    def __init__(self, kinds: list[tuple[int, int, int]], chunk: int):
+        kinds = sorted(kinds)
+        self.kinds = {(weight, tokens): k for k, (weight, tokens, _) in enumerate(kinds)}
+        self.weights, self.tokens, self.count = np.array(kinds, dtype=np.int64).reshape(-1, 3).T
         self.chunk = chunk
+        # queues and their tokens before each kind
+        self.queues, self.sums = (np.concatenate([[0], np.cumsum(x)]) for x in (self.count, self.count * self.tokens))
+
+    def _served(self, first: int, last: np.ndarray | int, chunks: np.ndarray) -> np.ndarray:
+        """Tokens in the first ``chunks`` chunks of each queue of the kinds from ``first`` to ``last``, all of one weight."""
+        end = first + np.searchsorted(self.tokens[first : np.max(last, initial=first)], chunks * self.chunk)
+        end = np.minimum(end, last)  # queues before it are packed whole
+        return self.sums[end] - self.sums[first] + (self.queues[last] - self.queues[end]) * chunks * self.chunk
 
-    def positions(self, queue: np.ndarray, number: np.ndarray) -> np.ndarray:
-        """Tokens packed before chunk ``number`` of ``queue``: what of every queue is due earlier."""
-        own, out = self.weights[queue], np.zeros(len(queue), dtype=np.int64)
-        for k, (weight, tokens) in enumerate(zip(self.weights, self.tokens)):
+    def positions(self, kind: np.ndarray, turn: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Tokens packed before chunk ``number`` of a queue: what of every queue is due earlier.
+
+        Of chunks due at once, those of lighter, then shorter queues come first.
+        """
+        own, tokens = self.weights[kind], self.tokens[kind]
+        out = turn * np.minimum(self.chunk, np.maximum(0, tokens - number * self.chunk))
+        weights, firsts = np.unique(self.weights, return_index=True)
+        for weight, first, last in zip(weights.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(self.weights)]):
             credit = (number + 1) * weight
-            served = np.where(k < queue, credit // own, -(-credit // own) - 1)
-            out += np.minimum(served * self.chunk, tokens)
+            due, before = credit // own, -(-credit // own) - 1
+            turned = np.clip(kind, first, last)  # kinds before it have had their turn
+            whole = self._served(first, last, before)
+            out += whole + self._served(first, turned, due) - self._served(first, turned, before)
         return out
 
-    def pieces(self, queue: np.ndarray, first: np.ndarray, size: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    def pieces(self, kind: np.ndarray, turn: np.ndarray, first: np.ndarray, size: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
         """Cut documents, given by their place in their queue, at chunks and windows.
 
         Returns document, start in it, length and position of each piece;
@@ -185,7 +215,7 @@ class Schedule:
         number = first[doc] // self.chunk + np.arange(len(doc)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
         start = np.maximum(number * self.chunk, first[doc])
         end = np.minimum((number + 1) * self.chunk, (first + size)[doc])
-        place = self.positions(queue[doc], number) + start - number * self.chunk
+        place = self.positions(kind[doc], turn[doc], number) + start - number * self.chunk
         start, length = start - first[doc], end - start
         rest = np.maximum(0, place % window + length - window)  # a chunk is no longer than a window
         over = np.flatnonzero(rest)
@@ -211,18 +241,19 @@ def pack(docs: DataFrame, definition: str, window: int = 2048, chunk: int = 256,
     lanes = tokens.groupBy("queue", "lane").agg(F.sum("doc_tokens").alias("n"))
     earlier = Window.partitionBy("queue").orderBy("lane").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = saved(lanes.select("queue", "lane", "n", (F.sum("n").over(earlier) - F.col("n")).alias("lane_start")), "lanes")
-    totals = {r.queue: r.n for r in starts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}  # at most MAX_QUEUES
-    schedule = Schedule(totals, shares, chunk)
+    own = saved(queues(starts, shares), "queues")
+    kinds = own.groupBy("weight", "total").count().collect()  # few, see above
+    schedule = Schedule([tuple(k) for k in kinds], chunk)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in at.steps(batches, "ids", _STEP_BYTES):
-            queue = np.array([schedule.queues[q] for q in batch.column("queue").to_pylist()], dtype=np.int64)
+            kind = np.array([schedule.kinds[k] for k in zip(batch.column("weight").to_pylist(), batch.column("total").to_pylist())], dtype=np.int64)
             size = np.asarray(batch.column("doc_tokens"))
-            doc, start, length, place = schedule.pieces(queue, np.asarray(batch.column("first")), size, window)
+            doc, start, length, place = schedule.pieces(kind, np.asarray(batch.column("turn")), np.asarray(batch.column("first")), size, window)
             ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype=np.uint32)
             columns = [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length), _binaries(ids, np.concatenate([[0], np.cumsum(length)])), pa.array(size[doc]), pa.array(place // window), pa.array(place % window)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    placed = tokens.join(starts, ["queue", "lane"]).select("doc_id", "queue", (F.col("lane_start") + F.col("before")).alias("first"), "doc_tokens", "ids")
+    placed = tokens.join(starts.join(own, "queue"), ["queue", "lane"]).select("doc_id", "weight", "total", "turn", (F.col("lane_start") + F.col("before")).alias("first"), "doc_tokens", "ids")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return placed.mapInArrow(run, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

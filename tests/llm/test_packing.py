@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,27 @@ def test_target_shares(make_docs, definition):
     assert len(restored(pieces)) == 400
 
 
+def test_every_source_keeps_its_own_queue(make_docs, definition):
+    docs = make_docs([(i, "one two three " * (1 + i % 3), None, f"s{i}") for i in range(1500)] + [(9000 + i, "four five", None, "s7") for i in range(40)])
+    tokens = packing.encoded(docs, definition)
+    assert tokens.select("queue").distinct().count() == 1500
+    assert len(restored(packing.pack(docs, definition, window=64, chunk=16).collect())) == 1540
+
+
+def test_schedule_serves_chunks_by_their_due_time():
+    rng = random.Random(4)
+    queues = sorted((rng.choice([1, 2, 3, 6]), rng.choice([5, 16, 40, 41, 90])) for _ in range(60))
+    schedule = packing.Schedule([(w, n, c) for (w, n), c in Counter(queues).items()], chunk=16)
+    seen, chunks = Counter(), []
+    for rank, (weight, tokens) in enumerate(queues):
+        turn = seen[weight, tokens]
+        seen[weight, tokens] += 1
+        chunks += [(Fraction(j + 1, weight), rank, schedule.kinds[weight, tokens], turn, j, min(16, tokens - 16 * j)) for j in range(-(-tokens // 16))]
+    chunks.sort()
+    kind, turn, number, size = (np.array(x) for x in list(zip(*chunks))[2:])
+    assert schedule.positions(kind, turn, number).tolist() == (np.cumsum(size) - size).tolist()
+
+
 def test_repeated_rows_and_empty_table(make_docs, definition):
     docs = make_docs([(1, "same"), (1, "same"), (2, None)])
     assert sum(p.length for p in packing.pack(docs, definition).collect()) == 5
