@@ -31,7 +31,7 @@ from featuremart.plans.bronze import parse_snapshot
 from featuremart.plans.silver import silver_loan_frame
 from featuremart.sources import raw
 from featuremart.sources.storage import stored_table
-from featuremart.streaming.ingest import read_landing
+from featuremart.streaming.ingest import read_landing, write_batch
 
 ALERT_DPD = 30
 ALERT_LOG_SCHEMA = ("loan_id string, installment_num int, snapshot_date date, dpd int, Customer_ID string, "
@@ -40,15 +40,6 @@ ARRIVAL_SCHEMA = "snapshot_date date, first_arrival timestamp, batch_id bigint"
 COUNTS_SCHEMA = "snapshot_date date, accepted bigint, dropped bigint, batch_id bigint"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under its id, in place of those of an earlier attempt."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
-    )
-
-
 def alert_candidates(stream: DataFrame) -> DataFrame:
     """Per loan, the lowest instalment at or above the alert threshold seen so far."""
     parsed = parse_snapshot(stream, raw.LOANS).where(is_month_start(SNAPSHOT))
