@@ -33,18 +33,6 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, file
     )
 
 
-def run_to_end(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Append what a stream yields for all files that have landed, exactly once."""
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output_dir)
-    )
-    query.awaitTermination()
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows under its id, in place of those of an earlier attempt."""
     (
