@@ -1,35 +1,31 @@
 """Alerts for loans whose next instalment row does not arrive in time.
 
-Spark keeps one small state per loan: when each instalment first arrived, and
-from which one on no decision has been made.  A timer per loan goes off once
-the stream's clock (the latest arrival time read so far) has passed the next
-due time, whether or not the loan ever sends another row.  The log of alerts
-and the checkpoint are written per micro-batch, so a restart neither loses nor
-repeats an alert.
+Each micro-batch appends its loan rows to a log, then looks at what fell due
+since the batch before: the stream's clock is the latest arrival time read so
+far, and an instalment is silent once its due time has passed without a row,
+whether or not the loan ever sends another one.  Every step is a grouping or a
+join over small rows, so it is spread over all tasks and needs no memory per
+loan.  Both logs are written per micro-batch and the checkpoint keeps the
+progress, so a restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from featuremart.functions.dates import BRONZE_DATE_SQL, bronze_date
 from featuremart.operators.schema import CUSTOMER_ID
 from featuremart.sources.storage import stored_table
-from featuremart.streaming.alerts import write_batch
-from featuremart.streaming.ingest import read_landing
+from featuremart.streaming.ingest import read_landing, write_batch
 
 DEFAULT_GRACE_DAYS = 7
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ALERT_SCHEMA = "loan_id string, installment_num int, Customer_ID string, due date, arrived long"
-Alert = Row("loan_id", "installment_num", CUSTOMER_ID, "due", "arrived")
-LOG_SCHEMA = f"{ALERT_SCHEMA}, batch_id bigint"
+ROW_SCHEMA = ("loan_id string, installment_num int, start date, tenure int, Customer_ID string, arrived timestamp, "
+              "batch_id bigint")
+ALERT_SCHEMA = "loan_id string, installment_num int, batch_id bigint"
 _DAY = 86_400_000_000
 
 
@@ -40,78 +36,27 @@ def month_after(start: dt.date, months: int) -> dt.date:
     return dt.date(year, month + 1, min(start.day, (following - dt.timedelta(days=1)).day))
 
 
-class SilentLoans(StatefulProcessor):
-    """Decides instalment by instalment whether a loan's row came in time.
+def silent_instalments(rows: DataFrame, grace_days: int, batch_id: int | None = None) -> DataFrame:
+    """Expected instalments without a row by their due time, of all loan rows in the log.
 
-    Times are microseconds since 1970 (UTC).  The row of the lowest instalment
-    tells the loan's start, tenure and customer.
+    With ``batch_id`` only those that this batch can decide: what fell due
+    since the batch before, and everything of loans whose lowest instalment
+    has only now arrived.
     """
-
-    def __init__(self, grace_days: int):
-        self.grace_days = grace_days
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.loan = handle.getValueState(
-            "loan", "lowest int, start date, tenure int, customer string, decided int, numbers array<int>, arrived array<bigint>")
-
-    def due_by(self, due: dt.date) -> int:
-        return ((due - dt.date(1970, 1, 1)).days + self.grace_days) * _DAY
-
-    def decide(self, key: tuple, loan: list, arrived: dict[int, int], now: int) -> Iterator[Row]:
-        """Alerts for what was due before ``now``; sets the timer for what comes next."""
-        _, start, tenure, customer, decided = loan
-        while decided <= tenure:
-            due = month_after(start, decided)
-            if self.due_by(due) >= now:
-                # A timer counts in milliseconds and goes off at its time; the clock must be past it.
-                self.handle.registerTimer(self.due_by(due) // 1000 + 1)
-                break
-            if arrived.get(decided, now) > self.due_by(due):
-                yield Alert(key[0], decided, customer, due, arrived.get(decided))
-            decided += 1
-        self.loan.update((*loan[:4], decided, list(arrived), list(arrived.values())))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        loan, arrived = [None, None, None, None, 0], {}
-        if self.loan.exists():
-            *loan, numbers, times = self.loan.get()
-            arrived = dict(zip(numbers, times))
-        latest, news = None, set()
-        for row in rows:
-            if loan[0] is None or row.installment_num < loan[0]:
-                loan[:4] = row.installment_num, row.start, row.tenure, row.Customer_ID
-            if row.installment_num not in arrived or row.arrived < arrived[row.installment_num]:
-                arrived[row.installment_num] = row.arrived
-                news.add(row.installment_num)
-            latest = max(filter(None, (latest, row.due)), default=None)
-        # How far the loan book has got, for all loans together.
-        yield Alert(None, None, None, latest, None)
-        if loan[1] is None or loan[2] is None:
-            self.loan.update((*loan, list(arrived), list(arrived.values())))
-            return
-        for number in sorted(n for n in news if n < loan[4]):
-            due = month_after(loan[1], number)
-            if arrived[number] > self.due_by(due):
-                yield Alert(key[0], number, loan[3], due, arrived[number])
-        yield from self.decide(key, loan, arrived, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        *loan, numbers, times = self.loan.get()
-        yield from self.decide(key, loan, dict(zip(numbers, times)), timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def close(self) -> None:
-        pass
-
-
-def silent_loans(stream: DataFrame, grace_days: int) -> DataFrame:
-    """Alerts of a stream of raw loan rows, new and updated ones."""
-    start = bronze_date("loan_start_date")
-    rows = stream.withWatermark("ingested_at", "0 seconds").select(
-        "loan_id", CUSTOMER_ID, "tenure", "installment_num", "ingested_at", start.alias("start"),
-        F.add_months(start, F.col("installment_num")).alias("due"), F.unix_micros("ingested_at").alias("arrived"))
-    return rows.groupBy("loan_id").transformWithState(
-        SilentLoans(grace_days), StructType.fromDDL(ALERT_SCHEMA), outputMode="Update", timeMode="EventTime")
+    earlier = F.max(F.when(F.col("batch_id") < F.lit(batch_id), F.col("arrived")))
+    book = rows.agg(F.max("arrived").alias("clock"), earlier.alias("earlier"),
+                    F.max(F.add_months("start", F.col("installment_num"))).alias("reached"))
+    lowest = F.min(F.struct("installment_num", "batch_id", "start", "tenure", CUSTOMER_ID))
+    loans = rows.groupBy("loan_id").agg(lowest.alias("first")).where("first.tenure >= 0").select(
+        "loan_id", f"first.{CUSTOMER_ID}", "first.start", F.col("first.batch_id").alias("since"),
+        F.explode(F.sequence(F.lit(0), F.col("first.tenure"))).alias("installment_num"))
+    due = F.add_months("start", F.col("installment_num"))
+    due_by = F.timestamp_micros((F.unix_date("due").cast("long") + grace_days) * _DAY)
+    expected = loans.withColumn("due", due).withColumn("due_by", due_by).join(F.broadcast(book), F.col("due_by") < F.col("clock"))
+    if batch_id is not None:
+        expected = expected.where((F.col("since") == batch_id) | F.col("earlier").isNull() | (F.col("due_by") >= F.col("earlier")))
+    came = rows.groupBy("loan_id", "installment_num").agg(F.min("arrived").alias("arrived_at"))
+    return expected.join(came, ["loan_id", "installment_num"], "left").where("arrived_at is null or arrived_at > due_by")
 
 
 def loan_silence_alerts(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, schema: StructType,
@@ -121,37 +66,36 @@ def loan_silence_alerts(spark: SparkSession, landing_dir: str, output_dir: str,
     Files must land in the order of ``ingested_at``.  An instalment dated later
     than any row of the book is not missed yet.
     """
-    log_path = f"{output_dir.rstrip('/')}/silence_log"
-
-    def write_alerts(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy("loan_id", "installment_num").agg(
-            F.max(CUSTOMER_ID).alias(CUSTOMER_ID), F.max("due").alias("due"), F.min("arrived").alias("arrived"))
-        write_batch(rows, log_path, batch_id)
-
-    before = spark.conf.get(PROVIDER_CONF)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB)  # timers need it
-    try:
-        query = (
-            silent_loans(read_landing(spark, landing_dir, schema, files_per_batch), grace_days)
-            .writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(write_alerts).trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER_CONF, before)
-    return current_silence(spark, log_path, grace_days)
-
-
-def current_silence(spark: SparkSession, log_path: str, grace_days: int) -> DataFrame:
-    """Every alert of the log once, with the arrival that ended the silence."""
-    log = stored_table(spark, log_path, LOG_SCHEMA)
-    reached = log.where(F.col("loan_id").isNull()).agg(F.max("due").alias("reached"))
-    alerts = log.where(F.col("loan_id").isNotNull()).groupBy("loan_id", "installment_num").agg(
-        F.max_by(CUSTOMER_ID, "batch_id").alias(CUSTOMER_ID), F.max_by("due", "batch_id").alias("due"),
-        F.min("arrived").alias("arrived"))
-    due_by = F.timestamp_micros((F.unix_date("due").cast("long") + grace_days) * _DAY)
-    return alerts.join(F.broadcast(reached), F.col("due") <= F.col("reached")).select(
-        "loan_id", "installment_num", CUSTOMER_ID, due_by.alias("due_by"), F.timestamp_micros("arrived").alias("arrived_at"))
+    rows_path, log_path = (f"{output_dir.rstrip('/')}/{name}" for name in ("loan_rows", "silence_log"))
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, rows_path, batch_id)
+        rows = stored_table(spark, rows_path, ROW_SCHEMA).where(F.col("batch_id") <= batch_id)
+        raised = stored_table(spark, log_path, ALERT_SCHEMA).where(F.col("batch_id") < batch_id)
+        keys = ["loan_id", "installment_num"]
+        write_batch(silent_instalments(rows, grace_days, batch_id).select(*keys).join(raised, keys, "left_anti"), log_path, batch_id)
+
+    stream = read_landing(spark, landing_dir, schema, files_per_batch).select(
+        "loan_id", "installment_num", bronze_date("loan_start_date").alias("start"), "tenure", CUSTOMER_ID,
+        F.col("ingested_at").alias("arrived"))
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(raise_alerts).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return current_silence(spark, rows_path, log_path, grace_days)
+
+
+def current_silence(spark: SparkSession, rows_path: str, log_path: str, grace_days: int) -> DataFrame:
+    """Every alert of the log once, with the arrival that ended the silence.
+
+    Alerts follow the lowest instalment known by now, which tells the loan's
+    start, tenure and customer.
+    """
+    raised = stored_table(spark, log_path, ALERT_SCHEMA)
+    silent = silent_instalments(stored_table(spark, rows_path, ROW_SCHEMA), grace_days).where("due <= reached")
+    return silent.join(raised, ["loan_id", "installment_num"], "left_semi").select(
+        "loan_id", "installment_num", CUSTOMER_ID, "due_by", "arrived_at")
 
 
 # Reference SQL (DuckDB, raw tables as views) for seven days of grace.
