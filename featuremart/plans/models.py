@@ -148,7 +148,10 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4, seed: in
     """K-means segments of customers on standardised financial and activity features."""
     feats = customer_features(spark, source_dir)
     numeric = [c for c in feats.columns if c != CUSTOMER_ID]
-    feats = feats.withColumns({c: F.col(c).cast("double") for c in numeric})
+    # Every step of the fit reads all customers; the raw rows are cleaned only once.
+    path = table_path(new_store(spark, "segments"), "models", "customer_features")
+    feats.withColumns({c: F.col(c).cast("double") for c in numeric}).write.parquet(path)
+    feats = spark.read.parquet(path)
     known = observed_columns(feats, numeric)
     imputed = [f"{c}__imputed" for c in known]
     pipeline = Pipeline(stages=[

@@ -33,3 +33,7 @@ def test_segments_cover_every_customer_once(spark, medium):
     segments = models.customer_segments(spark, medium)
     assert segments.count() == segments.select("Customer_ID").distinct().count()
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_segments_clean_the_raw_rows_once(spark, medium):
+    assert all("customer_features" in file for file in models.customer_segments(spark, medium).inputFiles())
