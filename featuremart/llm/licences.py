@@ -1,11 +1,15 @@
 """Find licence notices in documents, paragraph by paragraph.
 
-A multinomial logistic regression over hashed word n-grams tells the licence
-families and an *unknown* class apart.  It is trained on the notices below and,
-for the unknown class, on a bounded sample of the corpus's own paragraphs.  A
-second such sample calibrates how probable a licence must be.  What passes is
-compared with the notices of its family: at least 80 % of a notice's five-word
-shingles must occur in the paragraph, else the family is reported as unknown.
+A multinomial logistic regression over word pairs tells the licence families and
+an *unknown* class apart.  It is trained on the notices below and, for the
+unknown class, on all paragraphs of the corpus, which also calibrate how
+probable a licence must be.  What passes is compared with the notices of its
+family: at least 80 % of a notice's five-word shingles must occur in the
+paragraph, else the family is reported as unknown.
+
+Only pairs that occur in a notice are features.  Paragraphs with the same of
+them are the same to the model, so the corpus is read once and counted, and the
+training passes over one weighted row for each such group.
 
 Everything runs as DataFrame operations; each document is scored where it is
 read, so no source or repeated notice can make a task heavy.
@@ -21,11 +25,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featuremart.llm.tables import saved
+
 #: Standard notices by licence family.
 NOTICES = {
     "apache-2.0": [
@@ -60,8 +66,11 @@ NOTICES = {
 }
 UNKNOWN = "unknown"
 _FAMILIES = [UNKNOWN, *NOTICES]
-_BUCKETS = 1 << 13
 _WIDTH, _SIMILARITY = 5, 0.8
+#: Weight in the training of each notice, and of all other paragraphs together.
+_NOTICE_WEIGHT, _OTHER_WEIGHT = 20.0, 2000.0
+#: One in so many paragraphs without a notice may pass as a likely licence; thresholds are multiples of 1 / _STEPS.
+_PASSING, _STEPS = 2000, 1000
 
 
 @dataclass(frozen=True)
@@ -89,17 +98,6 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.withColumn("words", _words(F.col("text"))).where(F.size("words") > 0)
 
 
-def _features() -> PipelineModel:
-    """Hashed word and word-pair counts, scaled to length 1; none of the steps is fitted."""
-    return PipelineModel([
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(numFeatures=_BUCKETS, inputCol="words", outputCol="word_counts"),
-        HashingTF(numFeatures=_BUCKETS, inputCol="pairs", outputCol="pair_counts"),
-        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-    ])
-
-
 def _notices(docs: DataFrame) -> DataFrame:
     """The notices: label, notice, words and shingles."""
     rows = [(_FAMILIES.index(f), text) for f, texts in NOTICES.items() for text in texts]
@@ -113,25 +111,50 @@ def _similarity(words: Column, notice_shingles: Column) -> Column:
     return F.size(found) / F.size(notice_shingles)
 
 
-def fit(docs: DataFrame, sample_docs: int = 600, sample_paragraphs: int = 4000) -> LicenceModel:
-    """Train on the notices and at most ``sample_paragraphs`` paragraphs of ``sample_docs`` documents.
+def _pairs(words: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _features(vocabulary: list[str]) -> PipelineModel:
+    """Which pairs of the vocabulary a paragraph holds; none of the steps is fitted."""
+    return PipelineModel([
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features", binary=True),
+    ])
+
+
+def _threshold(licence: Column, others: DataFrame, notices: DataFrame) -> float:
+    """Least probability that at most one in ``_PASSING`` other paragraphs reaches, at least 0.5; every notice reaches it."""
+    steps = others.groupBy(F.floor(licence * _STEPS).alias("step")).agg(F.sum("n").alias("n")).collect()  # at most _STEPS + 1 rows
+    allowed, least = sum(r.n for r in steps) / _PASSING, 0.5
+    for r in sorted(steps, reverse=True):
+        allowed -= r.n
+        if allowed < 0:
+            least = max(least, (r.step + 1) / _STEPS)
+            break
+    return min(least, notices.agg(F.min(licence)).first()[0])
+
+
+def fit(docs: DataFrame) -> LicenceModel:
+    """Train on the notices and on all paragraphs of the documents.
 
-    The samples are those with the smallest hashes.  Paragraphs that hold a
-    notice are no examples of the unknown class.
+    Paragraphs with the pairs of a notice's shingle hold a notice or a part of
+    one, and are no examples of the unknown class.
     """
     notices = _notices(docs)
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    lines = paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).orderBy(F.xxhash64("text"), "doc_id", "paragraph").limit(sample_paragraphs)
-    same = F.broadcast(notices.select("shingles"))
-    lines = lines.join(same, _similarity(lines["words"], same["shingles"]) >= _SIMILARITY, "left_anti").select("words", (F.crc32(F.col("text").cast("binary")) % 2).alias("half")).persist()
-    features = _features()
-    background = lines.where("half = 0").select(F.lit(0).alias("label"), "words", F.lit(1.0).alias("weight"))
-    training = notices.select("label", "words", F.lit(20.0).alias("weight")).union(background)
-    classifier = LogisticRegression(weightCol="weight", regParam=1e-5, family="multinomial", maxIter=40).fit(features.transform(training.coalesce(1)))
+    shingles = [_pairs(shingle.split(" ")) for r in notices.select("shingles").collect() for shingle in r.shingles]  # the list above
+    vocabulary = sorted({pair for pairs in shingles for pair in pairs})
+    features, place = _features(vocabulary), {pair: k for k, pair in enumerate(vocabulary)}
+    counted = saved(features.transform(paragraphs(docs.select("doc_id", "text"))).groupBy("features").agg(F.count("*").alias("n")), "paragraph-pairs")
+    held = vector_to_array("features")
+    part = F.exists(F.lit([[place[p] for p in pairs] for pairs in shingles]), lambda s: F.forall(s, lambda k: F.get(held, k) > 0))
+    others = saved(counted.where(~part), "other-pairs")
+    total = others.agg(F.sum("n")).first()[0] or 1
+    notices = features.transform(notices).select("label", "features", F.lit(_NOTICE_WEIGHT).alias("weight"))
+    training = notices.union(others.select(F.lit(0), "features", _OTHER_WEIGHT / total * F.col("n")))
+    classifier = LogisticRegression(weightCol="weight", regParam=1e-5, family="multinomial", maxIter=40).fit(training)
     licence = 1 - vector_to_array("probability")[0]
-    highest = classifier.transform(features.transform(lines.where("half = 1"))).agg(F.max(licence)).first()[0]
-    lines.unpersist()
-    return LicenceModel(features, classifier, max(0.5, highest or 0.0))
+    return LicenceModel(features, classifier, _threshold(licence, classifier.transform(others), classifier.transform(notices)))
 
 
 def find_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
