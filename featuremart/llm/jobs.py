@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all of them."""
-    docs = _table(spark, folder, "documents")
+    docs = likelihood.tokenized(_table(spark, folder, "documents"))
     return likelihood.score(docs, likelihood.train(docs))
 
 

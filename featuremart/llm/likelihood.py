@@ -11,6 +11,9 @@ predicts first the class of the hidden token, then the token within its class.
 Classes hold tokens of similar frequency.  The two steps make exact
 probabilities over the whole vocabulary as cheap as two small ones.
 
+Texts are read twice: once to count their words, which gives the vocabulary, and
+once to write their tokens as numbers, from which training and scoring start.
+
 Training reads every window of the corpus once.  Documents are divided over the
 ``SHARES`` of a few rounds by a hash of their text.  In each round every
 partition continues from the shared parameters over its own documents, in numpy,
@@ -26,7 +29,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +39,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from featuremart.llm import arrow_text as at
 from featuremart.llm.tables import saved
@@ -55,6 +58,7 @@ SHARES = (1, 3, 12)
 _BATCH, _RATE = 4096, 0.2
 #: Longer words are always spelled, which bounds the size of the vocabulary.
 _LONGEST = 40
+#: A task passes its counts on when it holds more tokens than this.
 _REMEMBERED = 300_000
 _GROUP = 64
 _SHAPES = {
@@ -68,6 +72,7 @@ _SHAPES = {
 }
 
 _tokens = re.compile(r"\w+|[^\w\s]").findall
+_tokens_and_ends = re.compile(r"\w+|\n|[^\w\s]").findall
 
 
 @dataclass(frozen=True)
@@ -78,39 +83,46 @@ class LanguageModel:
     weights: dict[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Stored documents as token numbers, the frequent tokens, and the expected count of every number."""
+
+    rows: DataFrame
+    frequent: list[str]
+    counts: np.ndarray
+
+
+def _lowered(words: pa.Array) -> list[str]:
+    """Tokens of all words in lower case, with a line feed, which no word holds, after each word's."""
+    together = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "\n")[0].as_py()
+    return _tokens_and_ends(together.lower() + "\n" * bool(len(words)))
+
+
 class Reader:
-    """Turns texts into token numbers; each distinct word is looked up once."""
+    """Turns texts into token numbers; each distinct word of a step is looked up once."""
 
     def __init__(self, frequent: list[str]):
-        self.frequent = {token: k for k, token in enumerate(frequent)}
-        self.known: dict[str, list[int]] = {}
+        self.numbers = {token: k for k, token in enumerate(frequent)} | {"\n": -1}
 
-    def _spelled(self, word: str) -> list[int]:
-        out = []
-        for token in _tokens(word.lower()):
-            number = self.frequent.get(token)
+    def _spelled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token numbers of all words in a row, and how many each word has."""
+        out: list[int] = []
+        tokens = _lowered(words)
+        for token, number in zip(tokens, map(self.numbers.get, tokens)):
             if number is not None:
                 out.append(number)
+            elif len(token) <= 8:
+                out.append(VOCABULARY - 1 - zlib.crc32(token.encode()) % PIECES)
             else:
                 out += [VOCABULARY - 1 - zlib.crc32(token[i : i + 8].encode()) % PIECES for i in range(0, len(token), 8)]
-        return out
+        flat = np.array(out, dtype=np.int32)
+        return flat[flat >= 0], np.diff(np.flatnonzero(flat < 0), prepend=-1) - 1
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in a row, and the n + 1 offsets of the texts."""
         words, ends = at.words(texts)
         coded = words.dictionary_encode()
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        own = []
-        for word in coded.dictionary.to_pylist():
-            found = self.known.get(word)
-            if found is None:
-                found = self._spelled(word)
-                if len(word) <= _LONGEST:
-                    self.known[word] = found
-            own.append(found)
-        size = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
-        flat = np.fromiter((t for tokens in own for t in tokens), dtype=np.int32, count=int(size.sum()))
+        flat, size = self._spelled(coded.dictionary)
         first, codes = np.cumsum(size) - size, np.asarray(coded.indices)
         count = size[codes]
         offsets = np.concatenate([[0], np.cumsum(count)])
@@ -132,13 +144,31 @@ def _stretches(padded: np.ndarray, size: int) -> Iterator[np.ndarray]:
         yield padded[k : k + size + 2 * SIDE]
 
 
-def _exponentials(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials of the outputs, which are cut at 60 to stay finite, and their sum in each row."""
-    out = hidden @ weights
-    out += bias
-    np.minimum(out, 60, out=out)
-    np.exp(out, out=out)
-    return out, out @ np.ones(out.shape[1], dtype=out.dtype)
+def _exponentials(out: np.ndarray) -> np.ndarray:
+    """Replace the outputs by their exponentials; they are cut at 60 to stay finite."""
+    if out.max(initial=0) > 60:
+        np.minimum(out, 60, out=out)
+    return np.exp(out, out=out)
+
+
+def _class_outputs(weights: dict[str, np.ndarray], hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials for every class, and their sum in each row."""
+    out = hidden @ weights["classes"]
+    out += weights["class_bias"]
+    return _exponentials(out), out @ np.ones(CLASSES, dtype=out.dtype)
+
+
+def _member_outputs(weights: dict[str, np.ndarray], hidden: np.ndarray, groups: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials for every token of the row's class, and their sum in each row."""
+    out, total = np.empty((len(hidden), MEMBERS), dtype=hidden.dtype), np.empty(len(hidden), dtype=hidden.dtype)
+    for c, a, b in groups:
+        np.matmul(hidden[a:b], weights["members"][c], out=out[a:b])
+        out[a:b] += weights["member_bias"][c]
+    _exponentials(out)
+    ones = np.ones(MEMBERS, dtype=out.dtype)
+    for _, a, b in groups:
+        np.matmul(out[a:b], ones, out=total[a:b])
+    return out, total
 
 
 def _by_class(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -151,7 +181,7 @@ def _by_class(target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]
 
 def _hidden(weights: dict[str, np.ndarray], stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Embedded tokens of a stretch, and the hidden layer for each token to predict."""
-    seen, n = weights["embedding"][stretch], len(stretch) - 2 * SIDE
+    seen, n = weights["embedding"].take(stretch, axis=0), len(stretch) - 2 * SIDE
     total = seen[:n] @ weights["window"][0]
     for k, w in zip(_NEAR[1:], weights["window"][1:]):
         total += seen[k : k + n] @ w
@@ -163,13 +193,12 @@ def log_probabilities(weights: dict[str, np.ndarray], stretch: np.ndarray) -> np
     """Log-probability of each token of a stretch between its neighbours; 0 for edges."""
     target = stretch[SIDE:-SIDE]
     order, groups = _by_class(target)
-    hidden, target = _hidden(weights, stretch)[1][order], target[order]
+    hidden, target = _hidden(weights, stretch)[1].take(order, axis=0), target[order]
     rows, member = np.arange(len(target)), target % MEMBERS
-    own, total = _exponentials(hidden, weights["classes"], weights["class_bias"])
+    own, total = _class_outputs(weights, hidden)
     found = own[rows, target // MEMBERS] / total
-    for c, a, b in groups:
-        own, total = _exponentials(hidden[a:b], weights["members"][c], weights["member_bias"][c])
-        found[a:b] *= own[rows[: b - a], member[a:b]] / total
+    own, total = _member_outputs(weights, hidden, groups)
+    found *= own[rows, member] / total
     out = np.zeros(len(stretch) - 2 * SIDE, dtype=np.float32)
     out[order] = np.log(np.maximum(found, np.finfo(np.float32).tiny))
     return out
@@ -181,19 +210,19 @@ def slopes(weights: dict[str, np.ndarray], stretch: np.ndarray) -> dict[str, np.
     target = stretch[SIDE:-SIDE]
     order, groups = _by_class(target)
     seen, every = _hidden(weights, stretch)
-    hidden, target = every[order], target[order]
+    hidden, target = every.take(order, axis=0), target[order]
     rows, member = np.arange(len(target)), target % MEMBERS
-    error, total = _exponentials(hidden, weights["classes"], weights["class_bias"])
+    error, total = _class_outputs(weights, hidden)
     error /= total[:, None]
     error[rows, target // MEMBERS] -= 1
     own_back = error @ weights["classes"].T
+    own, total = _member_outputs(weights, hidden, groups)
+    own /= total[:, None]
+    own[rows, member] -= 1
     for c, a, b in groups:
-        own, total = _exponentials(hidden[a:b], weights["members"][c], weights["member_bias"][c])
-        own /= total[:, None]
-        own[rows[: b - a], member[a:b]] -= 1
-        np.matmul(hidden[a:b].T, own, out=out["members"][c])
-        out["member_bias"][c] = own.sum(axis=0)
-        own_back[a:b] += own @ weights["members"][c].T
+        np.matmul(hidden[a:b].T, own[a:b], out=out["members"][c])
+        np.add.reduce(own[a:b], axis=0, out=out["member_bias"][c])
+        own_back[a:b] += own[a:b] @ weights["members"][c].T
     back = np.zeros_like(every)
     back[order] = own_back * (1 - hidden * hidden)
     seen_back, n = np.zeros_like(seen), len(every)
@@ -238,14 +267,25 @@ def _one_thread_a_task(docs: DataFrame) -> None:
 def _frequent(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """The most frequent tokens of the corpus and the expected count of every number."""
 
+    def rows(found: dict[str, int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["token", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, int] = {}
         for batch in at.steps(batches, "text"):
-            found: Counter[str] = Counter()
             words, counts = pc.value_counts(at.words(at.text_column(batch, "text"))[0]).flatten()
-            for word, n in zip(words.to_pylist(), counts.to_pylist()):
-                for token in _tokens(word.lower()):
-                    found[token if len(token) <= _LONGEST else ""] += n
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["token", "n"])
+            left = iter([*np.asarray(counts).tolist(), 0])
+            n = next(left)
+            for token in _lowered(words):
+                if token == "\n":
+                    n = next(left)
+                else:
+                    token = token if len(token) <= _LONGEST else ""
+                    found[token] = found.get(token, 0) + n
+            if len(found) > _REMEMBERED:
+                yield rows(found)
+                found = {}
+        yield rows(found)
 
     counted = saved(docs.select("text").mapInArrow(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n")), "tokens")
     total = counted.agg(F.sum("n")).first()[0] or 0
@@ -284,47 +324,80 @@ def _averaged(learned: DataFrame, learners: int) -> dict[str, np.ndarray]:
             return {r.name: np.frombuffer(r.value, dtype=np.float32).reshape(_SHAPES[r.name]) for r in learned.collect()}  # one row for each name
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Model learned from all windows of all documents."""
+def _numbered(docs: DataFrame, frequent: list[str]) -> DataFrame:
+    """The other columns of the documents, and ``tokens``: the token numbers of the text, 16 bits each."""
+    shared, others = docs.sparkSession.sparkContext.broadcast(frequent), docs.drop("text").schema
+    names = others.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(shared.value)
+        for batch in at.steps(batches, "text"):
+            tokens, offsets = reader.read(at.text_column(batch, "text"))
+            ends = pa.py_buffer((2 * offsets).astype(np.int32))
+            coded = pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(tokens.astype("<u2"))])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), coded], names=[*names, "tokens"])
+
+    return docs.mapInArrow(run, StructType([*others.fields, StructField("tokens", BinaryType())]))
+
+
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Steps of numbered documents with all their tokens in a row, and the n + 1 offsets of the documents."""
+    for batch in at.steps(batches, "tokens", at.STEP_BYTES // 2):
+        data, ends = at.raw_bytes(batch.column("tokens"))
+        yield batch, data.view("<u2").astype(np.int32), ends // 2
+
+
+def tokenized(docs: DataFrame) -> Corpus:
+    """The documents as numbers of the corpus's own vocabulary, stored for training and scoring."""
     _one_thread_a_task(docs)
     frequent, counts = _frequent(docs)
-    weights = _start(counts)
-    context = docs.sparkSession.sparkContext
-    part = F.pmod(F.xxhash64("text"), F.lit(sum(SHARES)))
+    part = F.pmod(F.xxhash64("text"), F.lit(sum(SHARES))).alias("part")
+    return Corpus(saved(_numbered(docs.select(*{"doc_id"} & {*docs.columns}, part, "text"), frequent), "numbered"), frequent, counts)
+
+
+def train(docs: DataFrame | Corpus) -> LanguageModel:
+    """Model learned from all windows of all documents."""
+    corpus = docs if isinstance(docs, Corpus) else tokenized(docs)
+    weights = _start(corpus.counts)
+    context = corpus.rows.sparkSession.sparkContext
     for number, share in enumerate(SHARES):
-        shared, first = context.broadcast((frequent, weights)), sum(SHARES[:number])
+        shared, first = context.broadcast(weights), sum(SHARES[:number])
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
             lane = TaskContext.get().partitionId()
-            reader, learner = Reader(shared.value[0]), Learner(shared.value[1], seed=lane * len(SHARES) + number)
-            for batch in at.steps(batches, "text"):
-                learner.learn(*reader.read(at.text_column(batch, "text")))
+            learner = Learner(shared.value, seed=lane * len(SHARES) + number)
+            for _, tokens, offsets in _stored(batches):
+                learner.learn(tokens, offsets)
             if learner.tokens:
                 names = list(_SHAPES)
                 values = pa.array([learner.weights[name].tobytes() for name in names], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([lane] * len(names), pa.int64()), pa.array([float(learner.tokens)] * len(names)), values], names=["name", "learner", "n", "value"])
 
-        own = docs.select("text").where(part.between(first, first + share - 1))
+        own = corpus.rows.where(F.col("part").between(first, first + share - 1)).select("tokens")
         learned = saved(own.mapInArrow(learn, "name string, learner long, n double, value binary"), "learned")
         learners = (learned.agg(F.max("learner")).first()[0] or 0) + 1
         weights = weights | _averaged(learned, learners)
-    return LanguageModel(frequent, weights)
+    return LanguageModel(corpus.frequent, weights)
 
 
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: doc_id, n_tokens, log_likelihood and its mean per token (NULL for none)."""
-    _one_thread_a_task(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score(docs: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
+    """One row per document: doc_id, n_tokens, log_likelihood and its mean per token (NULL for none).
+
+    A stored corpus must be the one that the model was trained on, whose numbers it knows.
+    """
+    if isinstance(docs, Corpus) and docs.frequent != model.frequent:
+        raise ValueError("the corpus has another vocabulary than the model")
+    rows = docs.rows.select("doc_id", "tokens") if isinstance(docs, Corpus) else _numbered(docs.select("doc_id", "text"), model.frequent)
+    _one_thread_a_task(rows)
+    shared = rows.sparkSession.sparkContext.broadcast(model.weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(shared.value.frequent)
-        for batch in at.steps(batches, "text"):
-            tokens, offsets = reader.read(at.text_column(batch, "text"))
+        for batch, tokens, offsets in _stored(batches):
             padded, place = _padded(tokens, offsets)
-            found = [log_probabilities(shared.value.weights, s) for s in _stretches(padded, 4 * _BATCH)]
+            found = [log_probabilities(shared.value, s) for s in _stretches(padded, 4 * _BATCH)]
             found = np.concatenate(found)[place - SIDE].astype(np.float64) if found else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(at.sums(found, offsets))], names=["doc_id", "n_tokens", "log_likelihood"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, log_likelihood double")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    scored = rows.mapInArrow(run, f"doc_id {kind}, n_tokens long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))

@@ -94,6 +94,25 @@ def test_averages_weigh_learners_by_tokens(spark, monkeypatch):
     assert np.allclose(found["a"], [want] * 2) and np.allclose(found["b"], want)
 
 
+def test_texts_are_read_twice(spark, make_docs):
+    docs = make_docs([(i, f"wa wb wc {i}, unforgettable.") for i in range(200)] + [(200, None), (201, "")])
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    corpus = likelihood.tokenized(docs.mapInArrow(watched, docs.schema))
+    model = likelihood.train(corpus)
+    found = {r.doc_id: (r.n_tokens, r.log_likelihood) for r in likelihood.score(corpus, model).collect()}
+    assert read.value == 2 * 202 == 2 * len(found)
+    for r in likelihood.score(docs, model).collect():
+        assert found[r.doc_id] == (r.n_tokens, pytest.approx(r.log_likelihood, abs=1e-4))
+    with pytest.raises(ValueError):
+        likelihood.score(corpus, likelihood.LanguageModel(["other"], model.weights))
+
+
 def test_empty_table(make_docs):
     docs = make_docs([(1, "a")]).where("false")
     assert likelihood.score(docs, likelihood.train(docs)).count() == 0
