@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts of one step together stay near this size, whatever Spark's batch size.
-STEP_BYTES = 8 << 20
+#: A task needs up to 30 times as much for its arrays of bytes, words and hashes.
+STEP_BYTES = 2 << 20
 
 
 def steps(batches: Iterator[pa.RecordBatch], column: str, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:

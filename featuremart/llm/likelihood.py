@@ -60,6 +60,8 @@ _BATCH, _RATE = 4096, 0.2
 _LONGEST = 40
 #: A task passes its counts on when it holds more tokens than this.
 _REMEMBERED = 300_000
+#: Texts that a task works on at once; training mixes the windows of a step, so the network depends on it.
+_STEP_BYTES = 8 << 20
 _GROUP = 64
 _SHAPES = {
     "embedding": (VOCABULARY + 1, EMBEDDING),
@@ -272,7 +274,7 @@ def _frequent(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, int] = {}
-        for batch in at.steps(batches, "text"):
+        for batch in at.steps(batches, "text", _STEP_BYTES):
             words, counts = pc.value_counts(at.words(at.text_column(batch, "text"))[0]).flatten()
             left = iter([*np.asarray(counts).tolist(), 0])
             n = next(left)
@@ -331,7 +333,7 @@ def _numbered(docs: DataFrame, frequent: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(shared.value)
-        for batch in at.steps(batches, "text"):
+        for batch in at.steps(batches, "text", _STEP_BYTES):
             tokens, offsets = reader.read(at.text_column(batch, "text"))
             ends = pa.py_buffer((2 * offsets).astype(np.int32))
             coded = pa.Array.from_buffers(pa.binary(), len(batch), [None, ends, pa.py_buffer(tokens.astype("<u2"))])
@@ -342,7 +344,7 @@ def _numbered(docs: DataFrame, frequent: list[str]) -> DataFrame:
 
 def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Steps of numbered documents with all their tokens in a row, and the n + 1 offsets of the documents."""
-    for batch in at.steps(batches, "tokens", at.STEP_BYTES // 2):
+    for batch in at.steps(batches, "tokens", _STEP_BYTES // 2):
         data, ends = at.raw_bytes(batch.column("tokens"))
         yield batch, data.view("<u2").astype(np.int32), ends // 2
 
